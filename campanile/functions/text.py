@@ -39,9 +39,14 @@ def name_key(c: Column) -> Column:
     return F.replace(F.lower(c), F.lit(" "), F.lit(""))
 
 
+# Unicode whitespace: ASCII controls tab to carriage return, the information
+# separators, next-line, and every space separator (no-break and ideographic included).
+WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
 def lower_strip(c: Column) -> Column:
     """Lower-case and strip outer Unicode whitespace (tabs and no-break spaces too)."""
-    return F.regexp_replace(F.lower(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(F.lower(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
 def capitalize(c: Column) -> Column:
