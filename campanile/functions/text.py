@@ -41,7 +41,9 @@ def name_key(c: Column) -> Column:
 
 # Unicode whitespace: ASCII controls tab to carriage return, the information
 # separators, next-line, and every space separator (no-break and ideographic included).
-WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+WHITESPACE_CHARS = r"\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}"
+WHITESPACE_CLASS = f"[{WHITESPACE_CHARS}]"
+NON_WHITESPACE_CLASS = f"[^{WHITESPACE_CHARS}]"
 
 
 def lower_strip(c: Column) -> Column:
@@ -73,12 +75,12 @@ def strip_emoji(c: Column) -> Column:
 
 def strip_urls(c: Column) -> Column:
     """Remove ``http`` and the non-whitespace run after it."""
-    return F.regexp_replace(c, r"(?U)http\S+", "")
+    return F.regexp_replace(c, f"http{NON_WHITESPACE_CLASS}+", "")
 
 
 # "<", one or more "u", then the longest non-whitespace run ending in ">" -- escaped
 # emoji like "<u+1f600>", and with them any tag that starts with "<u".
-ESCAPE_TAG_PATTERN = r"<u+\S*>"
+ESCAPE_TAG_PATTERN = f"<u+{NON_WHITESPACE_CLASS}*>"
 
 
 def strip_escape_tags(c: Column) -> Column:
@@ -92,7 +94,7 @@ def letters_only(c: Column) -> Column:
 
 def squeeze_whitespace(c: Column) -> Column:
     """Strip the ends and collapse whitespace runs (Unicode spaces included) to one."""
-    return F.regexp_replace(F.regexp_replace(c, r"(?U)\s+", " "), r"^ | $", "")
+    return F.regexp_replace(F.regexp_replace(c, f"{WHITESPACE_CLASS}+", " "), r"^ | $", "")
 
 
 def sentinel_to_null(c: Column, sentinels: tuple[str, ...]) -> Column:
