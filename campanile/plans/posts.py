@@ -258,3 +258,26 @@ def run_audience_vs_posts(spark: SparkSession, base: str, out: str | None = None
     """Replace the exported audience-versus-posts table and return it."""
     result = audience_vs_posts(read_table(spark, base, "audience"), _mentions(spark, base))
     return materialize(result, out or scratch_path(spark, "audience_vs_posts"))
+
+
+# ---------------------------------------------------------------------------
+# CSV export of the post table
+# ---------------------------------------------------------------------------
+
+EXPORT_COLUMNS = ["post_id", "user_id", "username", "created_local", "text", "user_mentions_name",
+                  "programme"]
+EXPORT_SCHEMA = ("post_id bigint, user_id bigint, username string, created_local timestamp_ntz, "
+                 "text string, user_mentions_name string, programme string")
+
+
+def export_posts_csv(stored: DataFrame, path: str) -> None:
+    """Write the post table as CSV; the mention list is stored as JSON text."""
+    from campanile.sources.files import write_csv
+    write_csv(stored.select(*EXPORT_COLUMNS), path)
+
+
+def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a post CSV export back, the mention list restored from its JSON text."""
+    from campanile.sources.files import json_to_list, scan_csv
+    df = scan_csv(spark, path, EXPORT_SCHEMA)
+    return df.withColumn("user_mentions_name", json_to_list(F.col("user_mentions_name")))
