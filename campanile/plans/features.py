@@ -54,7 +54,10 @@ def tfidf_weights(tf: DataFrame, vocabulary: DataFrame, n_docs: int) -> DataFram
     idf = F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     raw = (tf.join(F.broadcast(vocabulary.select("term", "df", "index")), "term")
            .withColumn("w", F.col("tf") * idf))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
+    # Squares are summed in sorted order so the norm, and every weight, is reproducible
+    # bit for bit whatever the row order; a document has at most max_features terms.
+    squares = F.array_sort(F.collect_list(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
+    norm = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
     return raw.select("doc_id", "term", "index", (F.col("w") / norm).alias("weight"))
 
 
