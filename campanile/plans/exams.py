@@ -316,3 +316,10 @@ def run_foreign_students(spark: SparkSession, base: str) -> DataFrame:
 
 def run_course_session_span(spark: SparkSession, base: str) -> DataFrame:
     return course_session_span(_t(spark, base, "exam_sessions"))
+
+
+def migrate_date_column(df: DataFrame, column: str = "session_date") -> DataFrame:
+    """Replace a day/month/year text column by a date column of the same name; as with
+    an add-update-drop-rename migration, the new column moves last."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, parse_day_month_year(F.col(column)).alias(column))

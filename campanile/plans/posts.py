@@ -281,3 +281,45 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     from campanile.sources.files import json_to_list, scan_csv
     df = scan_csv(spark, path, EXPORT_SCHEMA)
     return df.withColumn("user_mentions_name", json_to_list(F.col("user_mentions_name")))
+
+
+# ---------------------------------------------------------------------------
+# Store maintenance and raw statuses
+# ---------------------------------------------------------------------------
+
+def delete_by_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is not listed in ``ids`` (an anti-join; ids never reach the driver)."""
+    return df.join(ids.select(key).distinct(), key, "left_anti")
+
+
+def duplicate_ids_to_delete(messages: DataFrame) -> DataFrame:
+    """Offsets of every repeated (user_id, text) message except the first copy."""
+    groups = duplicate_post_groups(messages)
+    return groups.select(F.explode(F.array_remove(F.col("msg_offsets"), F.col("kept")))
+                         .alias("msg_offset"))
+
+
+def pluck(items: str, field: str) -> Column:
+    """One field of every record of a list; an absent list gives an empty list."""
+    return F.coalesce(F.transform(F.col(items), lambda r: r[field]), F.array())
+
+
+def flatten_status(statuses: DataFrame, programme: str) -> DataFrame:
+    """Project raw nested statuses to the flat topic message and tag the programme.
+
+    Expects ``created_at`` (timestamp), ``text``, ``lang``, ``user`` (id, name,
+    followers_count, friends_count, location) and ``entities`` (hashtags[].text,
+    user_mentions[].id/name).
+    """
+    return statuses.select(
+        F.col("user.id").cast("long").alias("user_id"),
+        F.col("user.name").alias("username"),
+        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+        F.col("user.followers_count").cast("long").alias("followers"),
+        F.col("user.friends_count").cast("long").alias("friends"),
+        F.col("user.location").alias("location"),
+        "text", "lang",
+        pluck("entities.hashtags", "text").alias("hashtags"),
+        pluck("entities.user_mentions", "id").cast("array<bigint>").alias("user_mentions_id"),
+        pluck("entities.user_mentions", "name").alias("user_mentions_name"),
+        F.lit(programme).alias("programme"))
