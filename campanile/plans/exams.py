@@ -270,11 +270,14 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def run_exam_flat_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the flat enrolment table (replacing it) and return the written table."""
-    flat = flat_enrolments(_t(spark, base, "enrolments"), _t(spark, base, "exam_sessions"),
-                           _t(spark, base, "courses"), _t(spark, base, "degrees"),
-                           _t(spark, base, "students"))
-    return materialize(flat, out or scratch_path(spark, "exam_flat"))
+    """Write the flat enrolment table (replacing it) and, beside it, the sessions whose
+    date text does not parse; return the written flat table."""
+    root = out or scratch_path(spark, "exam_flat")
+    sessions = _t(spark, base, "exam_sessions")
+    flat = flat_enrolments(_t(spark, base, "enrolments"), sessions, _t(spark, base, "courses"),
+                           _t(spark, base, "degrees"), _t(spark, base, "students"))
+    materialize(unparsed_session_dates(sessions), f"{root}/unparsed_session_dates")
+    return materialize(flat, f"{root}/enrolments_flat")
 
 
 def run_enrolments_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -323,3 +326,7 @@ def migrate_date_column(df: DataFrame, column: str = "session_date") -> DataFram
     an add-update-drop-rename migration, the new column moves last."""
     others = [c for c in df.columns if c != column]
     return df.select(*others, parse_day_month_year(F.col(column)).alias(column))
+
+
+def run_unparsed_session_dates(spark: SparkSession, base: str) -> DataFrame:
+    return unparsed_session_dates(_t(spark, base, "exam_sessions"))

@@ -160,3 +160,10 @@ SELECT course_code, min(session_date) AS first_date, max(session_date) AS last_d
 FROM sessions WHERE session_date IS NOT NULL
 GROUP BY course_code
 """
+
+UNPARSED_SESSION_DATES_SQL = f"""
+WITH {_SESSIONS}
+SELECT e.session_id, e.course_code, e.degree_code, e.session_date AS raw_session_date
+FROM exam_sessions e JOIN sessions s USING (session_id)
+WHERE s.session_date IS NULL
+"""

@@ -185,8 +185,11 @@ def _words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_load_reviews(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the stacked review table and return it."""
-    return materialize(load_reviews(_reviews(spark, base)), out or scratch_path(spark, "reviews"))
+    """Write the stacked review table, and the row count of every rejected source beside
+    it; return the stacked table."""
+    root = out or scratch_path(spark, "reviews")
+    materialize(rejected_sources(_reviews(spark, base)), f"{root}/rejected_sources")
+    return materialize(load_reviews(_reviews(spark, base)), f"{root}/reviews")
 
 
 def run_review_missing_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -238,3 +241,7 @@ def run_prepare_corpus(spark: SparkSession, base: str, out: str | None = None) -
 
 def run_review_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return review_sentiment(load_reviews(_reviews(spark, base)), _words(spark, base))
+
+
+def run_review_source_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return rejected_sources(_reviews(spark, base))

@@ -182,3 +182,8 @@ FROM word_vectors GROUP BY word"""
 VECTOR_MOMENTS_SQL = f"""WITH loaded AS ({LOAD_WORD_VECTORS_SQL}),
 comps AS (SELECT unnest(vector) AS v FROM loaded)
 SELECT count(v) AS components, avg(v) AS mean, stddev_pop(v) AS std FROM comps"""
+
+REVIEW_SOURCE_REJECTS_SQL = """
+SELECT source, count(*) AS "rows" FROM product_reviews
+WHERE source IS NULL OR source NOT IN ('toys_games', 'garden_outdoor', 'music_instruments', 'office_supplies')
+GROUP BY source"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campanile.functions.dates import add_minutes, italian_weekday, time_on_date, to_event_time
 from campanile.functions.text import capitalize, digits_to_int
-from campanile.sources.pages import extract_elements
+from campanile.sources.pages import extract_elements, listing_elements
 from campanile.sources.tables import read_table
 
 TITLE, DURATION, CLOCK = ("span", "programma"), ("span", "durata"), ("div", "orario")
@@ -108,7 +108,6 @@ def capture_gate(messages: DataFrame, schedule: DataFrame, offset_hours: int = O
 # ---------------------------------------------------------------------------
 
 def run_listing_elements(spark: SparkSession, base: str) -> DataFrame:
-    from campanile.sources.pages import listing_elements
     return listing_elements(read_table(spark, base, "programme_pages"), *TITLE)
 
 

@@ -23,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from campanile.plans.posts import CUTOFF, OFFSET_HOURS, POST_COLUMNS, localize, purge_through
-from campanile.plans.posts import stream_track
+from campanile.plans.posts import (CUTOFF, OFFSET_HOURS, POST_COLUMNS, localize, purge_through,
+                                   stream_track, track_keywords)
 from campanile.session import scratch_path
-from campanile.sources.tables import table_path
+from campanile.sources.tables import read_table, table_path
 
 SEEN_STATE = StructType([StructField("seen", BooleanType())])
 
@@ -59,19 +59,28 @@ def first_per_key(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Pass only the first row (lowest ``order``) of every key ever seen.
 
     One state flag per key is kept in the checkpointed state store; it never expires,
-    so a key seen in an early micro-batch is suppressed in every later one.
+    so a key seen in an early micro-batch is suppressed in every later one. Within a
+    micro-batch the rows of a key arrive as Arrow batches and only the running minimum
+    row is held, so a key repeated very often (an automated account) costs constant
+    memory; the micro-batch size bounds how many of its rows one task receives.
     """
     schema = stream.schema
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.exists:
+            for _ in batches:
+                pass
             return
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        state.update((True,))
-        yield frame.loc[[frame[order].idxmin()]]
+        best = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            row = batch.loc[[batch[order].idxmin()]]
+            if best is None or row[order].iloc[0] < best[order].iloc[0]:
+                best = row
+        if best is not None:
+            state.update((True,))
+            yield best
 
     return stream.groupBy(*keys).applyInPandasWithState(
         keep_first, schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -171,8 +180,6 @@ def run_stream_dedup_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stream_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish the tracked messages as JSON lines and return the published values."""
-    from campanile.plans.posts import track_keywords
-    from campanile.sources.tables import read_table
     keywords = track_keywords(read_table(spark, base, "word_lists"))
     root = scratch_path(spark, "publish")
     _await([publish(stream_track(_topic(spark, base), keywords), f"{root}/topic",

@@ -57,3 +57,16 @@ def test_repeat_in_later_batch_is_dropped(spark, tmp_path):
     out = str(tmp_path / "out")
     ingest._await([ingest.append_parquet(ingest.dedup_stream(stream), out, str(tmp_path / "ckpt"))])
     assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [3, 4, 10]
+
+
+def test_capture_gate_on_a_stream(spark, sf001, tmp_path):
+    from campanile.plans import schedule
+    schema = spark.read.parquet(f"{sf001}/post_messages.parquet").schema
+    stream = ingest.read_topic_files(spark, sf001, schema, file_glob="post_messages.parquet")
+    sched = schedule.run_programme_schedule(spark, sf001)
+    out = str(tmp_path / "gate")
+    ingest._await([ingest.append_parquet(schedule.capture_gate(stream, sched), out, str(tmp_path / "ckpt"))])
+    got = spark.read.parquet(out)
+    expected = schedule.run_stream_capture_gate(spark, sf001)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
