@@ -1,34 +1,70 @@
 """Dictionary lookups for per-row text work.
 
 Word lists (stop words, contractions, tags, lemmas, vocabularies) are lookup tables.
-``literal_map`` brings one to the driver only after checking its size, and the map then
-travels inside the plan, so each document is transformed in one projection: no token
-explosion, no join and no shuffle. Above the size limit the caller must take a
-join-based path instead.
+``literal_map`` brings one to the driver only after checking its size, and the table
+then travels inside the plan as a literal, so each document is transformed in one
+projection: no token explosion, no join and no shuffle. Above the size limit the caller
+must take a join-based path instead.
+
+Spark finds a key in a map value by comparing it with every key of the map, so one map
+of N words costs N comparisons per lookup. A ``Lookup`` therefore spreads the entries
+over small maps by Spark's ``hash`` of the key: a lookup hashes the token, takes its
+bucket from an array of maps and compares only against the few keys in that bucket.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 MAX_LITERAL_ENTRIES = 200_000
+# Mean number of keys per bucket map.
+BUCKET_SIZE = 4
+
+
+class Lookup:
+    """A size-checked ``key -> value`` dictionary embedded in the plan as an array of
+    hash-bucketed map literals; keys are strings."""
+
+    def __init__(self, rows: list[tuple[str, object, int]], value_type: str):
+        self.value_type = value_type
+        self.size = len(rows)
+        self.n_buckets = max(1, math.ceil(len(rows) / BUCKET_SIZE))
+        buckets: list[list[tuple[str, object]]] = [[] for _ in range(self.n_buckets)]
+        for key, value, h in rows:
+            buckets[h % self.n_buckets].append((key, value))
+        map_type = f"map<string,{value_type}>"
+        self.buckets = F.array(*[self._bucket(b, map_type) for b in buckets])
+
+    def _bucket(self, entries, map_type: str) -> Column:
+        if not entries:
+            return F.create_map().cast(map_type)
+        keys = F.array(*[F.lit(k) for k, _ in entries])
+        values = F.array(*[F.lit(v) for _, v in entries]).cast(f"array<{self.value_type}>")
+        return F.map_from_arrays(keys, values)
+
+    def get(self, key: Column) -> Column:
+        """The value of ``key``, NULL when it is not listed."""
+        bucket = F.get(self.buckets, F.pmod(F.hash(key.cast("string")), F.lit(self.n_buckets)))
+        return F.try_element_at(bucket, key.cast("string"))
+
+    def contains(self, key: Column) -> Column:
+        return self.get(key).isNotNull()
 
 
 def literal_map(table: DataFrame, key: str, value: str, value_type: str,
-                max_entries: int = MAX_LITERAL_ENTRIES) -> Column:
-    """A ``map<string, value_type>`` literal from a two-column table with unique keys."""
-    rows = table.select(key, value).limit(max_entries + 1).collect()
+                max_entries: int = MAX_LITERAL_ENTRIES) -> Lookup:
+    """A ``Lookup`` from a two-column table with unique, non-NULL keys and non-NULL values."""
+    rows = (table.select(F.col(key).cast("string"), value, F.hash(F.col(key).cast("string")))
+            .limit(max_entries + 1).collect())
     if len(rows) > max_entries:
         raise ValueError(f"lookup table above {max_entries} entries")
-    if not rows:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    keys = F.array(*[F.lit(r[0]) for r in rows])
-    values = F.array(*[F.lit(r[1]) for r in rows]).cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, values)
+    return Lookup([(r[0], r[1], r[2]) for r in rows], value_type)
 
 
-def literal_set(table: DataFrame, key: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Column:
-    """A set of words as a ``map<string, boolean>`` literal (constant-time membership)."""
+def literal_set(table: DataFrame, key: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Lookup:
+    """A set of words as a ``Lookup`` of ``true`` values; test with ``contains``."""
     return literal_map(table.select(key, F.lit(True).alias("_v")).distinct(), key, "_v",
                        "boolean", max_entries)
 

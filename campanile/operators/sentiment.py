@@ -6,7 +6,7 @@ before it is a negation. The sum ``s`` is normalised to ``s / sqrt(s*s + 15)`` i
 [-1, 1]; text without a lexicon hit scores 0.
 
 The lexicon is a lookup table. It is brought to the driver only after its size is
-checked and then travels inside the plan as a map literal, so scoring is one
+checked and then travels inside the plan as a bucketed literal, so scoring is one
 projection with no join and no shuffle. Larger lexicons take a broadcast-free join path.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from campanile.operators.lookup import Lookup, literal_map
+
 # Negation words that flip the valence of the token that follows them.
 NEGATIONS = ("not", "no", "never", "non", "isn't", "don't", "didn't")
 NEGATION_FACTOR = -0.74
@@ -29,34 +31,33 @@ def lexicon_from_word_lists(word_lists: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.avg("score").alias("score")))
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LITERAL_LEXICON) -> Column:
-    """A map literal from a ``(word, score)`` table whose size is checked first."""
-    rows = lexicon.select("word", "score").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"lexicon above {max_entries} entries; use score_by_join")
-    if not rows:
-        return F.create_map().cast("map<string,double>")
-    pairs = []
-    for word, score in rows:
-        pairs += [F.lit(word), F.lit(float(score))]
-    return F.create_map(*pairs)
+def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LITERAL_LEXICON) -> Lookup:
+    """A ``Lookup`` from a ``(word, score)`` table whose size is checked first."""
+    scores = lexicon.select("word", F.col("score").cast("double").alias("score"))
+    try:
+        return literal_map(scores, "word", "score", "double", max_entries)
+    except ValueError as exc:
+        raise ValueError(f"lexicon above {max_entries} entries; use score_by_join") from exc
 
 
 def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
-def sentiment_score(text: Column, lex: Column) -> Column:
-    """Compound score of ``text`` against a map-valued lexicon column."""
-    toks = tokens(text)
+def sentiment_score(text: Column, lex: Lookup) -> Column:
+    """Compound score of ``text`` against a lexicon ``Lookup``."""
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
 
-    def weight(t, i):
-        base = F.coalesce(F.try_element_at(lex, t), F.lit(0.0))
-        prev_neg = (i > 0) & F.array_contains(negations, F.get(toks, i - 1))
-        return F.when(prev_neg, base * F.lit(NEGATION_FACTOR)).otherwise(base)
+    # One left-to-right pass that carries the previous token in the accumulator, so the
+    # token array is produced once per row and never indexed from inside the lambda.
+    def step(acc, t):
+        base = F.coalesce(lex.get(t), F.lit(0.0))
+        prev_neg = F.coalesce(F.array_contains(negations, acc["prev"]), F.lit(False))
+        w = F.when(prev_neg, base * F.lit(NEGATION_FACTOR)).otherwise(base)
+        return F.struct(t.alias("prev"), (acc["s"] + w).alias("s"))
 
-    s = F.aggregate(F.transform(toks, weight), F.lit(0.0), lambda acc, x: acc + x)
+    start = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0.0).alias("s"))
+    s = F.aggregate(tokens(text), start, step, lambda acc: acc["s"])
     return s / F.sqrt(s * s + F.lit(ALPHA))
 
 

@@ -122,7 +122,7 @@ def build_vocabulary(train_docs: DataFrame, num_words: int = NUM_WORDS) -> DataF
 def encode_sequences(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Token ids in order; unknown tokens dropped; empty text gives an empty list."""
     ids = literal_map(vocabulary, "word", "id", "int", max_entries=NUM_WORDS * 100)
-    seq = F.filter(F.transform(space_tokens(F.col("text")), lambda t: F.try_element_at(ids, t)),
+    seq = F.filter(F.transform(space_tokens(F.col("text")), ids.get),
                    lambda x: x.isNotNull())
     return docs.select("doc_id", seq.alias("ids"), F.size(seq).cast("int").alias("length"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from campanile.functions.text import (WHITESPACE_CLASS, letters_only, squeeze_whitespace,
                                       strip_escape_tags, strip_urls)
-from campanile.operators.lookup import literal_map, literal_set, space_tokens
+from campanile.operators.lookup import Lookup, literal_map, literal_set, space_tokens
 from campanile.operators.sentiment import lexicon_from_word_lists, lexicon_map, sentiment_score
 from campanile.sources.tables import materialize, read_table
 from campanile.session import scratch_path
@@ -85,23 +85,22 @@ def word_list(word_lists: DataFrame, name: str) -> DataFrame:
     return word_lists.filter(F.col("list_name") == name)
 
 
-def contraction_map(word_lists: DataFrame) -> Column:
+def contraction_map(word_lists: DataFrame) -> Lookup:
     """Contraction -> expansion; a contraction listed without an expansion is ignored."""
     table = (word_list(word_lists, "contraction").filter(F.col("value").isNotNull())
              .groupBy("word").agg(F.min("value").alias("value")))
     return literal_map(table, "word", "value", "string")
 
 
-def expand_contractions(text: Column, contractions: Column) -> Column:
+def expand_contractions(text: Column, contractions: Lookup) -> Column:
     """Each whitespace token of the text that is a listed contraction, left to right,
     is replaced everywhere in the text, also inside longer words, by its expansion."""
     toks = F.split(text, f"{WHITESPACE_CLASS}+")
-    listed = F.filter(toks, lambda t: F.map_contains_key(contractions, t))
-    return F.aggregate(listed, text,
-                       lambda acc, t: F.replace(acc, t, F.element_at(contractions, t)))
+    listed = F.filter(toks, contractions.contains)
+    return F.aggregate(listed, text, lambda acc, t: F.replace(acc, t, contractions.get(t)))
 
 
-def clean_text(text: Column, contractions: Column) -> Column:
+def clean_text(text: Column, contractions: Lookup) -> Column:
     """Lower case, URLs removed, contractions expanded, escaped emoji removed,
     ASCII letters only, single spaces."""
     t = strip_urls(F.lower(text))
@@ -119,7 +118,7 @@ def clean_review_text(loaded: DataFrame, word_lists: DataFrame) -> DataFrame:
 def remove_stop_words(cleaned: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Drop listed stop words (case-sensitive), keeping order and repeats of the rest."""
     stops = literal_set(word_list(word_lists, "stop_word"), "word")
-    kept = F.filter(space_tokens(F.col("clean_text")), lambda t: ~F.map_contains_key(stops, t))
+    kept = F.filter(space_tokens(F.col("clean_text")), lambda t: ~stops.contains(t))
     text = F.array_join(kept, " ")
     return cleaned.select("asin", "label", text.alias("text"),
                           F.length(text).cast("int").alias("length"))
@@ -149,7 +148,7 @@ def lemma_table(word_lists: DataFrame) -> DataFrame:
 def lemmatize(docs: DataFrame, word_lists: DataFrame, text: str = "text") -> DataFrame:
     lemmas = literal_map(lemma_table(word_lists), "word", "lemma", "string")
     lemmatized = F.transform(space_tokens(F.col(text)),
-                             lambda t: F.coalesce(F.try_element_at(lemmas, t), t))
+                             lambda t: F.coalesce(lemmas.get(t), t))
     return docs.withColumn(text, F.array_join(lemmatized, " "))
 
 

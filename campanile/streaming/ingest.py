@@ -63,8 +63,16 @@ def first_per_key(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
     micro-batch the rows of a key arrive as Arrow batches and only the running minimum
     row is held, so a key repeated very often (an automated account) costs constant
     memory; the micro-batch size bounds how many of its rows one task receives.
+
+    Only the keys, ``order`` and one JSON text holding the other columns cross into
+    Python, and the columns are rebuilt from it on the JVM side afterwards. The other
+    columns must survive ``to_json``/``from_json`` exactly (strings, numbers, arrays,
+    structs; not sub-millisecond timestamps).
     """
-    schema = stream.schema
+    payload_cols = [c for c in stream.columns if c not in keys and c != order]
+    payload_schema = stream.select(*payload_cols).schema
+    packed = stream.select(*keys, order, F.to_json(F.struct(*payload_cols)).alias("_payload"))
+    schema = packed.schema
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.exists:
@@ -75,23 +83,26 @@ def first_per_key(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
         for batch in batches:
             if batch.empty:
                 continue
-            row = batch.loc[[batch[order].idxmin()]]
+            row = batch if len(batch) == 1 else batch.loc[[batch[order].idxmin()]]
             if best is None or row[order].iloc[0] < best[order].iloc[0]:
                 best = row
         if best is not None:
             state.update((True,))
             yield best
 
-    return stream.groupBy(*keys).applyInPandasWithState(
+    first = packed.groupBy(*keys).applyInPandasWithState(
         keep_first, schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    unpacked = first.select(*keys, order, F.from_json("_payload", payload_schema).alias("_p"))
+    return unpacked.select(*[F.col(c) if c in keys or c == order else F.col(f"_p.{c}")
+                             for c in stream.columns])
 
 
 def post_stream(messages: DataFrame, offset_hours: int = OFFSET_HOURS,
                 cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Stored posts as a stream: parsed, first per (user_id, text), after the cutoff."""
-    parsed = localize(messages, offset_hours).filter(F.col("error").isNull()).drop(
-        "created_utc", "error")
-    first = first_per_key(parsed, ["user_id", "text"], "msg_offset")
+    readable = localize(messages, offset_hours).filter(F.col("error").isNull()).select(
+        *messages.columns)
+    first = localize(first_per_key(readable, ["user_id", "text"], "msg_offset"), offset_hours)
     return purge_through(first, "created_local", cutoff).select(
         F.col("msg_offset").alias("post_id"), *POST_COLUMNS[1:])
 

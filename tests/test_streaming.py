@@ -70,3 +70,16 @@ def test_capture_gate_on_a_stream(spark, sf001, tmp_path):
     expected = schedule.run_stream_capture_gate(spark, sf001)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_ingest_odd_rows_equals_batch(spark, data_root, tmp_path):
+    """NULL fields, empty lists and repeated pairs keep their values through the stream."""
+    odd = os.path.join(data_root, "odd")
+    messages = spark.read.parquet(f"{odd}/post_messages.parquet")
+    stream = ingest.read_topic_files(spark, odd, messages.schema, file_glob="post_messages.parquet")
+    out, rejects = str(tmp_path / "posts"), str(tmp_path / "rejects")
+    ingest._await(ingest.ingest_posts(stream, out, rejects, str(tmp_path / "ckpt")))
+    got = spark.read.parquet(out).select(*posts.POST_COLUMNS)
+    expected = posts.stored_posts(messages)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
