@@ -34,13 +34,17 @@ def first_channel_pages(pages: DataFrame) -> DataFrame:
 def listing_entries(pages: DataFrame) -> DataFrame:
     """``(page_id, listing_date, channel, n, title, type, minutes, clock, start, end)``.
 
-    The nth title, duration and clock of a page pair up (inner join on the position).
+    The nth title, duration and clock of a page pair up; a position missing one of the
+    three is dropped. Pages are parsed once, and the pairing is one aggregation over
+    ``(page_id, n)`` groups of at most three element rows.
     """
     elems = extract_elements(pages, [TITLE, DURATION, CLOCK])
-    part = {i: elems.filter(F.col("spec") == i).select("page_id", F.col("pos").alias("n"),
-                                                          F.col("text").alias(name))
-            for i, name in enumerate(["title", "duration", "clock"])}
-    paired = part[0].join(part[1], ["page_id", "n"]).join(part[2], ["page_id", "n"])
+    texts = [F.max(F.when(F.col("spec") == i, F.col("text"))).alias(name)
+             for i, name in enumerate(["title", "duration", "clock"])]
+    counts = [F.count_if(F.col("spec") == i).alias(f"_k{i}") for i in range(3)]
+    paired = (elems.groupBy("page_id", F.col("pos").alias("n")).agg(*texts, *counts)
+              .filter((F.col("_k0") > 0) & (F.col("_k1") > 0) & (F.col("_k2") > 0))
+              .drop("_k0", "_k1", "_k2"))
     kind = F.trim(F.split_part(F.col("duration"), F.lit("("), F.lit(1)))
     minutes = digits_to_int(F.col("duration"))
     meta = pages.select("page_id", "listing_date", "channel")
