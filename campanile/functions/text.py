@@ -108,3 +108,11 @@ def nan_to_null(c: Column) -> Column:
 def digits_to_int(c: Column) -> Column:
     """Every digit of the text concatenated, so ``1h 30`` is 130."""
     return F.regexp_replace(c, r"[^0-9]", "").try_cast("int")
+
+
+def replace_literals(c: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Replace each literal substring by its replacement, in the order given (an empty
+    replacement removes it)."""
+    for old, new in pairs:
+        c = F.replace(c, F.lit(old), F.lit(new))
+    return c

@@ -51,3 +51,12 @@ def test_flatten_status(spark):
     assert out[0].user_mentions_id == [9007199254740993] and out[0].user_mentions_name == ["Ada"]
     assert out[0].created_at == "2024-02-05 20:01:02" and out[0].programme == "Quiz della Torre"
     assert out[1].hashtags == [] and out[1].user_mentions_id == []
+
+
+def test_replace_literals_applies_pairs_in_order(spark):
+    from pyspark.sql import functions as F
+    from campanile.functions.text import replace_literals
+    # Made-up names: a stray Arabic letter to remove and a spelling to fix.
+    df = spark.createDataFrame([("Alنfa Show",), ("al fa",), (None,)], "t string")
+    got = [r[0] for r in df.select(replace_literals(F.col("t"), [("ن", ""), ("Alfa", "Alpha")])).collect()]
+    assert got == ["Alpha Show", "al fa", None]
