@@ -36,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
