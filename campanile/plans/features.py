@@ -25,6 +25,8 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.1
 EMBEDDING_SEED = 10
 _MASK53 = (1 << 53) - 1
+# Largest embedding table (ids x dimensions) that travels in the plan as one literal.
+MAX_LITERAL_TABLE_VALUES = 2_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -193,14 +195,63 @@ def embedding_table(vocabulary: DataFrame, loaded_vectors: DataFrame, num_words:
                     .otherwise(normal_draws(seed, F.col("id"), dim, mean, std)).alias("vector")))
 
 
-def pool_embeddings(padded: DataFrame, table: DataFrame, dim: int) -> DataFrame:
-    """Per document: component-wise mean then maximum of the vectors of its non-zero ids.
+def pool_embeddings(padded: DataFrame, table: DataFrame, dim: int,
+                    max_literal_values: int = MAX_LITERAL_TABLE_VALUES) -> DataFrame:
+    """Per document: component-wise mean then maximum of the vectors of its non-zero ids
+    (repeats counted); a document with no id that has a vector gets ``2 * dim`` zeros.
 
-    A document contributes at most ``maxlen`` rows to its group; the table is bounded by
-    ``num_words`` and broadcast. Documents with no id get ``2 * dim`` zeros.
+    The table is bounded by the vocabulary size; when ids x ``dim`` fits
+    ``max_literal_values`` it travels in the plan as one flat literal array and pooling
+    is a single projection (no token explosion, no shuffle). A larger table takes the
+    join path.
     """
+    ids = table.select("id", "vector")
+    max_rows = max_literal_values // max(dim, 1)
+    rows = ids.limit(max_rows + 1).collect()
+    if 0 < len(rows) <= max_rows:
+        lo, hi = min(r["id"] for r in rows), max(r["id"] for r in rows)
+        if lo >= 0 and (hi + 1) * dim <= max_literal_values:
+            return _pool_by_literal(padded, rows, dim, hi)
+    return _pool_by_join(padded, ids, dim)
+
+
+def _pool_by_literal(padded: DataFrame, rows: list, dim: int, max_id: int) -> DataFrame:
+    flat = [""] * ((max_id + 1) * dim)
+    known = ["false"] * (max_id + 1)
+    for r in rows:
+        vec = list(r["vector"] or [])[:dim]
+        vec += [None] * (dim - len(vec))
+        flat[r["id"] * dim:(r["id"] + 1) * dim] = ["" if x is None else repr(float(x)) for x in vec]
+        known[r["id"]] = "true"
+    # split(...) of a literal is folded to one array literal when the plan is optimised.
+    values = F.split(F.lit(",".join(flat)), ",").try_cast("array<float>")
+    present = F.split(F.lit(",".join(known)), ",").try_cast("array<boolean>")
+
+    def step(acc, i):
+        has = (i != 0) & F.coalesce(F.get(present, i), F.lit(False))
+        v = F.slice(values, i * dim + 1, dim)
+        added = F.struct(
+            (acc["n"] + 1).alias("n"),
+            F.zip_with(acc["s"], v, lambda a, b: a + b.cast("double")).alias("s"),
+            F.zip_with(acc["m"], v, lambda a, b: F.greatest(a, b.cast("double"))).alias("m"))
+        return F.when(has, added).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("n"), F.array_repeat(F.lit(0.0), dim).alias("s"),
+                     F.array_repeat(F.lit(None).cast("double"), dim).alias("m"))
+
+    def finish(acc):
+        mean = F.transform(acc["s"], lambda x: x / acc["n"])
+        return F.when(acc["n"] == 0, F.array_repeat(F.lit(0.0), 2 * dim)).otherwise(
+            F.concat(mean, acc["m"]))
+
+    return padded.select("doc_id", F.aggregate(F.col("padded"), start, step, finish).alias("features"))
+
+
+def _pool_by_join(padded: DataFrame, ids: DataFrame, dim: int) -> DataFrame:
+    """Tokens joined to their vectors and regrouped per document (at most ``maxlen`` rows
+    per group)."""
     toks = padded.select("doc_id", F.explode("padded").alias("id")).filter(F.col("id") != 0)
-    vecs = toks.join(F.broadcast(table.select("id", "vector")), "id")
+    vecs = toks.join(ids, "id")
     grouped = vecs.groupBy("doc_id").agg(F.collect_list("vector").alias("_vs"))
     idx = F.sequence(F.lit(0), F.lit(dim - 1))
     mean = F.transform(idx, lambda i: F.aggregate(F.col("_vs"), F.lit(0.0),

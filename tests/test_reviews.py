@@ -146,3 +146,18 @@ def test_pooling_matches_python(spark, sf001):
         mean = [sum(v[d] for v in vs) / len(vs) for d in range(50)]
         mx = [max(v[d] for v in vs) for d in range(50)]
         assert pooled[doc] == pytest.approx(mean + mx, rel=1e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("limit", [0, features.MAX_LITERAL_TABLE_VALUES])
+def test_pooling_paths_on_odd_rows(spark, limit):
+    # Made-up table: id 3 has a NULL component, id 5 is not in the table, id 0 is padding.
+    table = spark.createDataFrame([(1, [1.0, -2.0]), (2, [3.0, 4.0]), (3, [None, 0.5])],
+                                  "id int, vector array<float>")
+    padded = spark.createDataFrame([("a", [0, 1, 2, 2]), ("b", [0, 0, 5]), ("c", [3, 1]), ("d", [])],
+                                   "doc_id string, padded array<int>")
+    got = {r.doc_id: r.features for r in
+           features.pool_embeddings(padded, table, 2, max_literal_values=limit).collect()}
+    assert got["a"] == pytest.approx([7.0 / 3, 2.0, 3.0, 4.0])
+    assert got["b"] == [0.0, 0.0, 0.0, 0.0]
+    assert got["c"][0] is None and got["c"][1:] == pytest.approx([-0.75, 1.0, 0.5])
+    assert got["d"] == [0.0, 0.0, 0.0, 0.0]
