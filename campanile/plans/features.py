@@ -75,12 +75,16 @@ def dense_features(weights: DataFrame, width: int, index: str = "index",
                    value: str = "weight") -> DataFrame:
     """One ``array<double>`` of ``width`` per document from sparse ``(doc_id, index, value)``.
 
-    Each group holds at most ``width`` rows (one per feature index).
+    Each group holds at most ``width`` rows, one per feature index. The lambda reads the
+    aggregated entry list itself (computed once per group); any expression wrapped
+    around it would be inlined into the lambda and rebuilt for every index.
     """
     per_doc = weights.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(index), F.col(value)))).alias("_m"))
+        F.collect_list(F.struct(F.col(index).alias("i"), F.col(value).alias("v"))).alias("_e"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
+                        lambda i: F.aggregate(F.col("_e"), F.lit(0.0),
+                                              lambda acc, e: F.when(e["i"] == i, acc + e["v"])
+                                              .otherwise(acc)))
     return per_doc.select("doc_id", dense.alias("features"))
 
 

@@ -161,3 +161,10 @@ def test_pooling_paths_on_odd_rows(spark, limit):
     assert got["b"] == [0.0, 0.0, 0.0, 0.0]
     assert got["c"][0] is None and got["c"][1:] == pytest.approx([-0.75, 1.0, 0.5])
     assert got["d"] == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_dense_features_fill_missing_indices_with_zero(spark):
+    weights = spark.createDataFrame([("a", 0, 1.0), ("a", 2, 3.0), ("b", 3, 2.0)],
+                                    "doc_id string, index int, weight double")
+    got = {r.doc_id: r.features for r in features.dense_features(weights, 4).collect()}
+    assert got == {"a": [1.0, 0.0, 3.0, 0.0], "b": [0.0, 0.0, 0.0, 2.0]}
