@@ -130,7 +130,8 @@ def encode_sequences(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ids = literal_map(vocabulary, "word", "id", "int", max_entries=NUM_WORDS * 100)
     seq = F.filter(F.transform(space_tokens(F.col("text")), ids.get),
                    lambda x: x.isNotNull())
-    return docs.select("doc_id", seq.alias("ids"), F.size(seq).cast("int").alias("length"))
+    encoded = docs.select("doc_id", seq.alias("ids"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("int").alias("length"))
 
 
 def pad_sequences(seqs: DataFrame, maxlen: int = MAXLEN) -> DataFrame:

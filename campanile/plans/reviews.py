@@ -119,9 +119,8 @@ def remove_stop_words(cleaned: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Drop listed stop words (case-sensitive), keeping order and repeats of the rest."""
     stops = literal_set(word_list(word_lists, "stop_word"), "word")
     kept = F.filter(space_tokens(F.col("clean_text")), lambda t: ~stops.contains(t))
-    text = F.array_join(kept, " ")
-    return cleaned.select("asin", "label", text.alias("text"),
-                          F.length(text).cast("int").alias("length"))
+    kept_text = cleaned.select("asin", "label", F.array_join(kept, " ").alias("text"))
+    return kept_text.select("asin", "label", "text", F.length("text").cast("int").alias("length"))
 
 
 def longest_review_per_product(docs: DataFrame) -> DataFrame:
