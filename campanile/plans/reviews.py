@@ -103,16 +103,24 @@ def expand_contractions(text: Column, contractions: Lookup) -> Column:
 def clean_text(text: Column, contractions: Lookup) -> Column:
     """Lower case, URLs removed, contractions expanded, escaped emoji removed,
     ASCII letters only, single spaces."""
-    t = strip_urls(F.lower(text))
+    return clean_after_urls(strip_urls(F.lower(text)), contractions)
+
+
+def clean_after_urls(t: Column, contractions: Lookup) -> Column:
+    """The cleaning steps after lower-casing and URL removal."""
     t = expand_contractions(t, contractions)
     t = strip_escape_tags(t)
     return squeeze_whitespace(letters_only(t))
 
 
 def clean_review_text(loaded: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """The URL-free lower-case text is its own column first: contraction expansion reads
+    it twice (its tokens and the text it rewrites)."""
     contractions = contraction_map(word_lists)
-    return loaded.select("asin", "label", "review_text",
-                         clean_text(F.col("review_text"), contractions).alias("clean_text"))
+    lowered = loaded.select("asin", "label", "review_text",
+                            strip_urls(F.lower(F.col("review_text"))).alias("_lowered"))
+    return lowered.select("asin", "label", "review_text",
+                          clean_after_urls(F.col("_lowered"), contractions).alias("clean_text"))
 
 
 def remove_stop_words(cleaned: DataFrame, word_lists: DataFrame) -> DataFrame:
