@@ -51,6 +51,20 @@ def _tokens(batches) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(streams or [np.zeros(0, np.uint64)]), starts
 
 
+def _squeezed(values: np.ndarray, rising: bool = False) -> bytes:
+    """Compress 64-bit values byte by byte of their width, rising ones as their differences."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if rising else values
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(packed: bytes, kind, rising: bool = False) -> np.ndarray:
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * count, "zstd", asbytes=True), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
 def _flags(table, name: str) -> np.ndarray:
     return np.array(table.column(name).to_pylist(), bool)
 
@@ -62,7 +76,7 @@ def _range_starts(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _packed(keys: np.ndarray, counts: np.ndarray, shards: int) -> list[tuple[int, bytes, bytes]]:
     at = _range_starts(keys, shards)
-    return [(i, keys[at[i]:at[i + 1]].tobytes(), counts[at[i]:at[i + 1]].tobytes())
+    return [(i, _squeezed(keys[at[i]:at[i + 1]], rising=True), _squeezed(counts[at[i]:at[i + 1]]))
             for i in range(shards) if at[i] < at[i + 1]]
 
 
@@ -81,8 +95,9 @@ def corpus_size(docs: DataFrame) -> CorpusSize:
                     ["shard", "keys", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
-        keys, which = np.unique(_joined(table, "keys", np.uint64), return_inverse=True)
-        totals = np.bincount(which, _joined(table, "counts", np.int64), len(keys)).astype(np.int64)
+        keys, counts = _unpacked(table)
+        keys, which = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(which, counts, len(keys)).astype(np.int64)
         return pa.table({"tokens": [int(totals.sum())], "types": [len(keys)],
                          "once": [int((totals == 1).sum())], "twice": [int((totals == 2).sum())]})
 
@@ -92,8 +107,10 @@ def corpus_size(docs: DataFrame) -> CorpusSize:
     return CorpusSize(*sums, docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
 
 
-def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each row, and the counts of all rows."""
+    return ([_restored(k, np.uint64, rising=True) for k in table.column("keys").to_pylist()],
+            np.concatenate([_restored(c, np.int64) for c in table.column("counts").to_pylist()]))
 
 
 def _arcs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -144,14 +161,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
                          "keys": keys, "counts": counts})
 
     def answer(table: pa.Table) -> pa.Table:
-        counts = _joined(table, "counts", np.int64)
-        keys, which = np.unique(_joined(table, "keys", np.uint64), return_inverse=True)
+        asked, counts = _unpacked(table)
+        keys, which = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(which, counts, len(keys)).astype(np.int64)[which]
         at, rows = 0, []
-        for block, packed in zip(table.column("block").to_pylist(), table.column("keys").to_pylist()):
-            own = slice(at, at + len(packed) // 8)
+        for block, keys in zip(table.column("block").to_pylist(), asked):
+            own = slice(at, at + len(keys))
             unknown = np.flatnonzero(totals[own] != counts[own])
-            rows.append((block, unknown.astype(np.uint32).tobytes(), totals[own][unknown].tobytes()))
+            rows.append((block, _squeezed(unknown, rising=True), _squeezed(totals[own][unknown])))
             at = own.stop
         block, places, totals = zip(*rows)
         return pa.table({"block": block, "shard": pa.array([table.column("shard")[0].as_py()] * len(rows), pa.int32()),
@@ -161,7 +178,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         keys, counts, root, arc, starts = _arcs(table)
         first = _range_starts(keys, shards)
         for shard, places, totals in zip(*(answers.column(c).to_pylist() for c in ("shard", "places", "totals"))):
-            counts[first[shard] + np.frombuffer(places, np.uint32)] = np.frombuffer(totals, np.int64)
+            counts[first[shard] + _restored(places, np.int64, rising=True)] = _restored(totals, np.int64)
         words, end = counts[root], counts[np.searchsorted(keys, _END)]
         logs = log_probabilities(words, counts[arc], np.concatenate(([end], words[:-1])), size)
         base = np.log10((words + 1) / (size.tokens + size.types + 1))
