@@ -119,9 +119,10 @@ def train(docs: DataFrame, labels: DataFrame, features: Features, max_rows: int
     if not labels:
         raise ValueError("no labelled rows to learn from")
     target = np.array([labels.index(x) for x in names])
-    buckets = [np.asarray(x, np.int64) for x in bags.column("buckets").to_pylist()]
-    shares = [np.asarray(x, np.float32) for x in bags.column("shares").to_pylist()]
-    del bags
+    # Flat Arrow buffers, one slice per text: as Python lists they would take ten times the memory.
+    buckets, shares = ([piece.values.to_numpy()[a:b] for piece in bags.column(name).chunks
+                        for a, b in zip(piece.offsets.to_pylist(), piece.offsets.to_pylist()[1:])]
+                       for name in ("buckets", "shares"))
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 1 / np.sqrt(size), (features.buckets, size)).astype(np.float32)
     weights, bias = np.zeros((size, len(labels)), np.float32), np.zeros(len(labels), np.float32)
