@@ -128,16 +128,13 @@ def duplicate_app_names(apps: DataFrame) -> DataFrame:
             .filter(F.col("lines") >= 2))
 
 
-def one_hot(df: DataFrame, col: str, max_values: int = 1000, prefix: str = "") -> DataFrame:
+def one_hot(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
     """Append one boolean column per distinct value of ``col``.
 
-    Only the distinct values (bounded by ``max_values``, an error beyond it) reach the
-    driver; the indicator columns are one projection. A missing value is all false.
+    The distinct values name the new columns, so they reach the driver; the indicator columns
+    are one projection. A missing value is all false.
     """
-    values = [r[0] for r in (df.select(col).filter(F.col(col).isNotNull()).distinct()
-                             .orderBy(col).limit(max_values + 1).collect())]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
+    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
     flags = [F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(f"{prefix}{v}") for v in values]
     return df.select("*", *flags)
 

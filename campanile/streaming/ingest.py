@@ -170,8 +170,10 @@ def _await(queries: list[StreamingQuery]) -> None:
 # ---------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, base: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(base, "post_messages")).schema
-    return read_topic_files(spark, base, schema, file_glob="post_messages.parquet")
+    path = table_path(base, "post_messages")
+    # Written as a pattern: a stream takes a plain path only if it is a folder, and a table may
+    # be one file or a folder of files.
+    return read_topic_files(spark, path[:-1] + "[t]", spark.read.parquet(path).schema)
 
 
 def run_ingest_posts(spark: SparkSession, base: str) -> DataFrame:

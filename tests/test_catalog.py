@@ -64,3 +64,9 @@ def test_one_hot(spark, sf001):
     row = out.filter(F.col("genres").isNotNull()).first().asDict()
     assert row[row["genres"]] is True
     assert sum(1 for c in extra if row[c]) == 1
+
+
+def test_one_hot_has_no_limit_on_values(spark):
+    from campanile.plans.catalog import one_hot
+    wide = one_hot(spark.range(1200).selectExpr("concat('g', id) AS genre"), "genre")
+    assert len(wide.columns) == 1201 and wide.where("g7").first().genre == "g7"

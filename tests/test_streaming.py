@@ -83,3 +83,16 @@ def test_ingest_odd_rows_equals_batch(spark, data_root, tmp_path):
     expected = posts.stored_posts(messages)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_topic_is_one_file_or_a_folder_of_files(spark, data_root, tmp_path):
+    from campanile.streaming.ingest import run_stream_dedup_posts, run_stream_publish
+    base = f"{data_root}/sf0.001"
+    posts = spark.read.parquet(f"{base}/post_messages.parquet")
+    # Later offsets come first, so that the order of files can't decide which copy stays.
+    posts.repartitionByRange(3, posts.msg_offset.desc()).write.parquet(str(tmp_path / "post_messages.parquet"))
+    for name in ("word_lists", "programme_pages"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (run_stream_dedup_posts, run_stream_publish):
+        one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (base, str(tmp_path)))
+        assert one and one == many
