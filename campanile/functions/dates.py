@@ -18,8 +18,20 @@ EVENT_TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def to_event_time(c: Column, layouts=EVENT_TIME_LAYOUTS) -> Column:
-    """Timestamp from the first layout that parses, else NULL."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in layouts])
+    """Timestamp from the first layout that parses, read as UTC whatever the session's zone;
+    else NULL."""
+    marked = F.concat(c, F.lit("Z"))
+    return F.coalesce(*[F.try_to_timestamp(marked, F.lit(fmt + "XXX")) for fmt in layouts])
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """Zone-less timestamp that a UTC clock shows at ``ts``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def at_utc(clock: Column) -> Column:
+    """The moment at which a UTC clock shows a zone-less timestamp of whole seconds."""
+    return to_event_time(clock.cast("string"))
 
 
 def shift_hours(ts: Column, hours: int) -> Column:
@@ -39,8 +51,8 @@ def span_days(first: Column, last: Column) -> Column:
 
 def time_on_date(clock: Column, day: Column) -> Column:
     """Zone-less timestamp of an ``HH:MM`` clock text on a date."""
-    text = F.concat_ws(" ", F.date_format(day, "yyyy-MM-dd"), F.trim(clock))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz")
+    text = F.concat_ws(" ", day.cast("string"), F.trim(clock))
+    return utc_wall_clock(to_event_time(text, ["yyyy-MM-dd HH:mm"]))
 
 
 # Italian weekday names, Monday first, as printed in listings.

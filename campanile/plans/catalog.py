@@ -139,6 +139,19 @@ def one_hot(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
     return df.select("*", *flags)
 
 
+def app_polarity_range(clean: DataFrame, app_reviews: DataFrame) -> DataFrame:
+    """Lowest and highest review polarity of each catalogued app that has a review.
+
+    Names are compared in lower case without spaces. Reviews are reduced to one row per name
+    before the join; NULL and NaN polarities are left out, so both ends can be NULL.
+    """
+    polarity = nan_to_null(F.col("sentiment_polarity"))
+    ranges = (app_reviews.groupBy(name_key(F.col("app_name")).alias("_key"))
+              .agg(F.min(polarity).alias("min_polarity"), F.max(polarity).alias("max_polarity")))
+    return (clean.select("line_no", "app_name", name_key(F.col("app_name")).alias("_key"))
+            .join(ranges, "_key").select("line_no", "app_name", "min_polarity", "max_polarity"))
+
+
 def write_clean_catalog(clean: DataFrame, path: str) -> DataFrame:
     return materialize(clean, path)
 
@@ -188,5 +201,9 @@ def run_duplicate_app_names(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_app_names(read_table(spark, base, "apps"))
 
 
+def run_app_polarity_range(spark: SparkSession, base: str) -> DataFrame:
+    return app_polarity_range(_clean(spark, base), read_table(spark, base, "app_reviews"))
+
+
 def run_genre_one_hot(spark: SparkSession, base: str) -> DataFrame:
     return one_hot(_clean(spark, base), "genres")

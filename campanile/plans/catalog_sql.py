@@ -75,3 +75,12 @@ DUPLICATE_APP_NAMES_SQL = """
 SELECT replace(lower(app_name), ' ', '') AS name_key, count(*) AS lines,
        list_sort(list(line_no)) AS line_nos, max(line_no) AS kept_line
 FROM apps GROUP BY 1 HAVING count(*) >= 2"""
+
+APP_POLARITY_RANGE_SQL = f"""WITH {_CLEAN},
+ranges AS (
+  SELECT replace(lower(app_name), ' ', '') AS name_key,
+         min(sentiment_polarity) FILTER (WHERE NOT isnan(sentiment_polarity)) AS min_polarity,
+         max(sentiment_polarity) FILTER (WHERE NOT isnan(sentiment_polarity)) AS max_polarity
+  FROM app_reviews GROUP BY 1)
+SELECT line_no, app_name, min_polarity, max_polarity
+FROM clean JOIN ranges ON replace(lower(app_name), ' ', '') = name_key"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from campanile.functions.dates import shift_hours, to_event_time
+from campanile.functions.dates import shift_hours, to_event_time, utc_wall_clock
 from campanile.functions.numeric import row_median
 from campanile.functions.text import capitalize, lower_strip, strip_emoji, title_case
 from campanile.operators.sentiment import lexicon_from_word_lists, lexicon_map, sentiment_score
@@ -40,7 +40,7 @@ def localize(messages: DataFrame, offset_hours: int = OFFSET_HOURS) -> DataFrame
     utc = to_event_time(F.col("created_at"))
     return messages.select(
         "*", utc.alias("created_utc"),
-        shift_hours(utc, offset_hours).cast("timestamp_ntz").alias("created_local"),
+        shift_hours(utc_wall_clock(utc), offset_hours).alias("created_local"),
         parse_error(F.col("created_at"), utc).alias("error"))
 
 
@@ -304,17 +304,18 @@ def pluck(items: str, field: str) -> Column:
     return F.coalesce(F.transform(F.col(items), lambda r: r[field]), F.array())
 
 
-def flatten_status(statuses: DataFrame, programme: str) -> DataFrame:
-    """Project raw nested statuses to the flat topic message and tag the programme.
+def flatten_status(statuses: DataFrame, programme: str | Column) -> DataFrame:
+    """Project raw nested statuses to the flat topic message and tag the programme that the
+    capture ran for (a name, or a column that holds it).
 
-    Expects ``created_at`` (timestamp), ``text``, ``lang``, ``user`` (id, name,
+    Expects ``created_at`` (text, or a timestamp), ``text``, ``lang``, ``user`` (id, name,
     followers_count, friends_count, location) and ``entities`` (hashtags[].text,
     user_mentions[].id/name).
     """
     return statuses.select(
         F.col("user.id").cast("long").alias("user_id"),
         F.col("user.name").alias("username"),
-        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+        F.col("created_at").cast("string").alias("created_at"),
         F.col("user.followers_count").cast("long").alias("followers"),
         F.col("user.friends_count").cast("long").alias("friends"),
         F.col("user.location").alias("location"),
@@ -322,4 +323,4 @@ def flatten_status(statuses: DataFrame, programme: str) -> DataFrame:
         pluck("entities.hashtags", "text").alias("hashtags"),
         pluck("entities.user_mentions", "id").cast("array<bigint>").alias("user_mentions_id"),
         pluck("entities.user_mentions", "name").alias("user_mentions_name"),
-        F.lit(programme).alias("programme"))
+        (F.lit(programme) if isinstance(programme, str) else programme).alias("programme"))

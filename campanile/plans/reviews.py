@@ -10,7 +10,7 @@ map-side).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from campanile.functions.text import (WHITESPACE_CLASS, letters_only, squeeze_whitespace,
                                       strip_escape_tags, strip_urls)
@@ -163,12 +163,24 @@ def lemmatize_reviews(longest: DataFrame, word_lists: DataFrame) -> DataFrame:
     return lemmatize(longest, word_lists).select("asin", "label", "text")
 
 
-def prepare_corpus(reviews: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """One cleaned, lemmatised review per product: ``(doc_id, text, label)``."""
-    loaded = load_reviews(reviews)
-    docs = remove_stop_words(clean_review_text(loaded, word_lists), word_lists)
-    longest = longest_review_per_product(docs)
-    return lemmatize_reviews(longest, word_lists).select(
+def prepare_corpus(reviews: DataFrame, word_lists: DataFrame,
+                   counts: dict[str, Observation] | None = None) -> DataFrame:
+    """One cleaned, lemmatised review per product: ``(doc_id, text, label)``.
+
+    With ``counts``, an observation of the rows that leave each stage is added to it under the
+    stage's name; it is filled while the corpus is computed.
+    """
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        if counts is None:
+            return rows
+        counts[name] = Observation(name)
+        return rows.observe(counts[name], F.count(F.lit(1)).alias("rows"))
+
+    loaded = counted("load", load_reviews(reviews))
+    cleaned = counted("clean", clean_review_text(loaded, word_lists))
+    docs = counted("stop_words", remove_stop_words(cleaned, word_lists))
+    longest = counted("longest_per_product", longest_review_per_product(docs))
+    return counted("lemmatize", lemmatize_reviews(longest, word_lists)).select(
         F.col("asin").alias("doc_id"), "text", "label")
 
 
@@ -234,14 +246,10 @@ def corpus(spark: SparkSession, base: str) -> DataFrame:
 def run_prepare_corpus(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the corpus table and its stage row counts; return the written corpus."""
     root = out or scratch_path(spark, "corpus")
-    written = materialize(corpus(spark, base), f"{root}/corpus")
-    loaded = load_reviews(_reviews(spark, base))
-    stages = loaded.agg(F.count(F.lit(1)).alias("loaded"), F.count_distinct("asin").alias("products"))
-    counts = stages.select(F.stack(F.lit(5), F.lit("load"), "loaded", F.lit("clean"), "loaded",
-                                   F.lit("stop_words"), "loaded", F.lit("longest_per_product"),
-                                   "products", F.lit("lemmatize"), "products")
-                           .alias("stage", "rows"))
-    materialize(counts, f"{root}/stage_counts")
+    counts: dict[str, Observation] = {}
+    written = materialize(prepare_corpus(_reviews(spark, base), _words(spark, base), counts), f"{root}/corpus")
+    materialize(spark.createDataFrame([(stage, seen.get["rows"]) for stage, seen in counts.items()],
+                                      "stage string, rows bigint"), f"{root}/stage_counts")
     return written
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from campanile.functions.dates import add_minutes, italian_weekday, time_on_date, to_event_time
+from campanile.functions.dates import add_minutes, at_utc, italian_weekday, time_on_date, to_event_time
 from campanile.functions.text import capitalize, digits_to_int
 from campanile.sources.pages import extract_elements, listing_elements
 from campanile.sources.tables import read_table
@@ -96,9 +96,9 @@ def capture_gate(messages: DataFrame, schedule: DataFrame, offset_hours: int = O
     """
     gate = schedule.select(
         capitalize(F.col("programme")).alias("_key"),
-        F.timestamp_add("MINUTE", F.lit(-lead_minutes),
-                        F.timestamp_add("HOUR", F.lit(-offset_hours), F.col("start")))
-        .cast("timestamp").alias("capture_start_utc"))
+        at_utc(F.timestamp_add("MINUTE", F.lit(-lead_minutes),
+                               F.timestamp_add("HOUR", F.lit(-offset_hours), F.col("start"))))
+        .alias("capture_start_utc"))
     msgs = messages.select("msg_offset", "programme",
                            to_event_time(F.col("created_at")).alias("created_utc"),
                            capitalize(F.col("programme")).alias("_key"))

@@ -10,6 +10,7 @@ rows, so no page is ever gathered on the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,14 +21,25 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot "
     "th thead tr ul".split())
 
+# Tags without an end tag.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
 ELEMENT_SCHEMA = "page_id bigint, spec int, pos int, text string"
 
 
 class _Capture:
-    __slots__ = ("spec", "pos", "tag", "depth", "parts")
+    """An open element that is collected, and how many of each tag are open inside it."""
+    __slots__ = ("spec", "pos", "tag", "inside", "parts")
 
     def __init__(self, spec, pos, tag):
-        self.spec, self.pos, self.tag, self.depth, self.parts = spec, pos, tag, 1, []
+        self.spec, self.pos, self.tag, self.inside, self.parts = spec, pos, tag, Counter(), []
+
+    def ends_before(self, tag):
+        """Whether the start of ``tag`` shows that the element was left unclosed: a block for
+        an inline element, the next item of the enclosing list for a block."""
+        if self.tag not in BLOCK_TAGS:
+            return tag in BLOCK_TAGS
+        return tag == "li" and not (self.inside["ul"] or self.inside["ol"])
 
 
 class ElementCollector(HTMLParser):
@@ -46,12 +58,10 @@ class ElementCollector(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         for cap in list(self.open):
-            if tag == cap.tag:
-                cap.depth += 1
-            elif cap.tag not in BLOCK_TAGS and tag in BLOCK_TAGS:
-                self._close(cap)
-            elif cap.tag in BLOCK_TAGS and tag == "li":
+            if cap.ends_before(tag):
                 self._close(cap)
+            elif tag not in VOID_TAGS:
+                cap.inside[tag] += 1
         classes = set()
         for name, value in attrs:
             if name == "class" and value:
@@ -63,19 +73,14 @@ class ElementCollector(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        for cap in list(self.open):
-            if cap.tag == tag:
-                cap.depth -= 1
-                if cap.depth == 0:
-                    self._close(cap)
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         for cap in list(self.open):
-            if tag == cap.tag:
-                cap.depth -= 1
-                if cap.depth == 0:
-                    self._close(cap)
-            elif tag in BLOCK_TAGS:
+            if cap.inside[tag]:
+                cap.inside[tag] -= 1
+            elif tag == cap.tag or tag in BLOCK_TAGS:
                 self._close(cap)
 
     def handle_data(self, data):

@@ -23,6 +23,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table, cutting the lineage."""
+    """Write ``df`` to ``path`` and return the written table, cutting the lineage.
+
+    Values of a partition column are read back from folder names, so they need the written
+    type: a name such as ``0100`` would else come back as a number.
+    """
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader.schema(df.schema) if partition_by else reader).parquet(path)

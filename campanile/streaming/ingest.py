@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from campanile.plans.posts import (CUTOFF, OFFSET_HOURS, POST_COLUMNS, localize, purge_through,
+from campanile.plans.posts import (CUTOFF, OFFSET_HOURS, POST_COLUMNS, flatten_status, localize, purge_through,
                                    stream_track, track_keywords)
 from campanile.session import scratch_path
 from campanile.sources.tables import read_table, table_path
@@ -158,6 +158,18 @@ def publish(messages: DataFrame, path: str, checkpoint: str, kafka_servers: str
     return writer.start()
 
 
+RAW_STATUS_SCHEMA = (
+    "created_at string, text string, lang string, programme string, "
+    "user struct<id: bigint, name: string, followers_count: bigint, friends_count: bigint, location: string>, "
+    "entities struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<id: bigint, name: string>>>")
+
+
+def status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat messages from a folder of raw statuses, one JSON document per line, as a stream."""
+    statuses = spark.readStream.schema(RAW_STATUS_SCHEMA).json(folder)
+    return flatten_status(statuses, F.col("programme"))
+
+
 def _await(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

@@ -8,6 +8,7 @@ from campanile.plans import catalog, catalog_sql
 from tests.oracle import check_against_sql
 
 JOBS = [
+    ("app_polarity_range", catalog.run_app_polarity_range, catalog_sql.APP_POLARITY_RANGE_SQL),
     ("clean_catalog", catalog.run_clean_catalog, catalog_sql.CLEAN_CATALOG_SQL),
     ("genre_ratings", catalog.run_genre_ratings, catalog_sql.GENRE_RATINGS_SQL),
     ("genre_ratings_split", catalog.run_genre_ratings_split, catalog_sql.GENRE_RATINGS_SPLIT_SQL),
