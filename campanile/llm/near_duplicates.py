@@ -61,7 +61,7 @@ def _cuts(top: int, percent: int) -> tuple[np.ndarray, int]:
     least; the ``spare`` smallest groups of a document can then be left out.
     """
     differ = (100 - percent) * (top + _largest_partner(top, percent)) // (100 + percent)
-    spare = 1 + differ // 10
+    spare = 1 + differ * 3 // 10
     m = differ + 1 + spare
     return np.array([(i << 64) // m for i in range(m)], np.uint64), differ + 1 if differ else 0
 
