@@ -31,6 +31,13 @@ FRAMES = {"article": -50.0, "/article": -50.0, "main": -50.0, "/main": -50.0}
 RAW = "script style title noscript template iframe object textarea select svg math audio video canvas".split()
 #: Elements that hold something other than the article.
 SIDE = set("nav footer aside form menu dialog button".split())
+#: Those that may also be wrapped around a whole page.
+WRAPPING = {"form", "header"}
+#: Names of reader comments, whose articles are not the page's, and words that turn a name into a trait of the page.
+COMMENT_NAMES = {"comment", "comments", "reply", "replies", "respond", "disqus"}
+TRAITS = {"has", "with", "no", "without", "open", "closed", "enabled", "disabled"}
+#: An element with so many times the words that stand outside all side elements is the page's text itself.
+WRAPPER_WORDS = 2
 #: Words in a class, id or role that mark such elements.
 SIDE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer masthead toolbar pagination
@@ -48,23 +55,95 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 
+def _names(attributes: str) -> list[str]:
+    """The words in an element's class, id and role."""
+    return re.findall(r"[a-z]+", " ".join(_NAMED.findall(attributes)).lower())
+
+
 def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in SIDE or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = re.findall(r"[a-z]+", " ".join(_NAMED.findall(attributes)).lower())
+    names = _names(attributes)
     return not SIDE_NAMES.isdisjoint(names) or "header" in names and not in_article or bool(_HIDDEN.search(attributes))
 
 
+def _never_wraps(tag: str, attributes: str) -> bool:
+    names = _names(attributes)
+    return tag in SIDE - WRAPPING or not COMMENT_NAMES.isdisjoint(names) and TRAITS.isdisjoint(names)
+
+
+def _wrappers(found: list[re.Match]) -> set[int]:
+    """Places of start tags that look like those of side elements, but hold the page's own text.
+
+    These are the elements around the page's main element and around its article, which is the
+    longest of those within the fewest side elements. Within those, or within the page if it has
+    neither, it is also the element with the most words of its own, if few words stand outside
+    side elements, and all elements around it. Asides, reader comments and the like never are.
+    """
+    opened, spans, words, in_article = {}, {}, [0], False
+    for k, m in enumerate(found):
+        words.append(words[-1] + (len(m["text"].split()) if m["text"] else 0))
+        tag = (m["tag"] or "").lower()
+        if m["end"] and opened.get(tag):
+            start, side = opened[tag].pop()
+            if side or tag in ("main", "article"):
+                spans[start] = (k, tag, side)
+        elif tag and not m["end"] and tag not in VOID:
+            opened.setdefault(tag, []).append((k, _is_side(tag, m["attributes"], in_article)))
+        in_article = not m["end"] if tag == "article" else in_article
+    sides = {k: (end, _never_wraps(tag, found[k]["attributes"])) for k, (end, tag, side) in spans.items() if side}
+    if not sides:
+        return set()
+
+    # Candidates for the page's own main and article: within as few side elements as can be, then the longest.
+    beside, around, own, texts = -1, [], {}, {"main": [], "article": []}
+    for k in sorted(spans):
+        end, tag, side = spans[k]
+        while around and sides[around[-1]][0] < k:
+            around.pop()
+        if side:
+            around.append(k)
+            beside = max(beside, end) if sides[k][1] else beside
+        elif words[end] > words[k] and (tag == "main" or k > beside and SIDE_NAMES.isdisjoint(_names(found[k]["attributes"]))):
+            texts[tag].append((-len(around), words[end] - words[k], -k))
+    cores = [-max(t)[2] for t in texts.values() if t]
+    wrappers = {k for k, (end, _) in sides.items() if any(k < core < end for core in cores)}
+    around, beside, within = [], -1, set()
+    first = max(cores, default=-1)
+    last = spans[first][0] if cores else len(found)
+    outside = words[last] - words[max(first, 0)]
+    for k in sorted(k for k in sides if first < k < last):
+        end = min(sides[k][0], last)
+        while around and sides[around[-1]][0] < k:
+            around.pop()
+        own[k] = words[end] - words[k]
+        if around:
+            own[around[-1]] -= own[k]
+        else:
+            outside -= own[k]
+        around.append(k)
+        beside = max(beside, end) if sides[k][1] else beside
+        if k < beside:
+            within.add(k)
+    most = max(own.keys() - within, key=lambda k: (own[k], -k), default=None)
+    if most is not None and own[most] > WRAPPER_WORDS * outside:
+        wrappers |= {k for k in own if k <= most < sides[k][0]}
+    return wrappers
+
+
 def page_tokens(html: str) -> list[tuple[str, str]]:
     """(kind, text) of every tag and text run; the kind of a tag is its name, with / before an end.
 
     An element that is beside the article counts as such up to its own end tag. If that is
-    missing, only the element's first text run does.
+    missing, only the element's first text run does. An element around the page's own text is
+    not beside it, whatever its name.
     """
     tokens, side, depth, opened_at, in_article = [], None, 0, 0, False
-    for m in _TOKENS.finditer(html):
+    found = list(_TOKENS.finditer(html))
+    wrappers = _wrappers(found)
+    for place, m in enumerate(found):
         if m["text"]:
             tokens.append((SIDE_WORD if side else WORD, m["text"]))
         elif m["tag"]:
@@ -74,7 +153,7 @@ def page_tokens(html: str) -> list[tuple[str, str]]:
                 tokens.append((SIDE_TAG, m["end"] + tag))
                 side = side if depth else None
                 continue
-            if not m["end"] and tag not in VOID and _is_side(tag, m["attributes"], in_article):
+            if not m["end"] and tag not in VOID and place not in wrappers and _is_side(tag, m["attributes"], in_article):
                 side, depth, opened_at = tag, 1, len(tokens)
                 tokens.append((SIDE_TAG, tag))
                 continue

@@ -72,6 +72,18 @@ def test_main_text_leaves_out_what_is_beside_it(spark):
     assert got == {1: "A & b\n\nFirst part here.\n\nEnd.", 2: "", 3: "", 4: "plain"}
 
 
+def test_main_text_is_kept_within_elements_named_like_side_elements(spark):
+    # Made-up pages.
+    text, comment = (" ".join(f"{w}{i}" for i in range(30)) for w in ("word", "reply"))
+    rest = f"<div class=comments><article><p>{comment} {comment}</p></article></div>"
+    htmls = [f'<div class="page has-sidebar"><nav>Home</nav><article><p>{text}</p></article>{rest}</div>',
+             f'<form id="aspnetForm"><div class=menu>Home</div><main><p>{text}</p></main></form>',
+             f'<form id="aspnetForm"><div class="with-menu"><nav>Home</nav><p>{text}</p>{rest}</div></form>',
+             f"<p>{text}</p><div class=comments>{comment}</div>"]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages, learn_weights(pages)).collect()} == dict.fromkeys(range(4), text)
+
+
 def test_licences_match_as_whole_texts(spark):
     mit = "Copyright (c) 2020 Made Up Person\n" + LICENCE_TEXTS["MIT"].replace("SOFTWARE", "Software,")
     docs = spark.createDataFrame([(1, mit), (2, "Text.\nLicenced under the apache licence version 2.0"), (3, None),
