@@ -1,17 +1,15 @@
-"""Texts of short software licences, and the wording of notices that name a licence."""
+"""Texts of licences, and the wording of notices that name a licence."""
 
-#: Full texts by SPDX identifier, without their copyright lines.
-LICENCE_TEXTS = {
-    "MIT": """MIT License
+from pathlib import Path
 
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+#: Full texts by SPDX identifier, without their headings and copyright lines.
+LICENCE_TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -31,6 +29,40 @@ Permission is granted to anyone to use this software for any purpose, including
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+LICENCE_TEXTS["BSD-3-Clause"] = LICENCE_TEXTS["BSD-2-Clause"].replace("\n\nTHIS SOFTWARE", """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE""")
+LICENCE_TEXTS |= {file.stem: file.read_text("utf-8") for file in sorted((Path(__file__).parent / "licence_files").glob("*.txt"))}
+
+#: Headings that the texts are found under; each text is also known without one.
+LICENCE_HEADINGS = {
+    "MIT": ["MIT License", "The MIT License (MIT)", "The MIT License", "MIT", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License",
+                     'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   "Apache License Version 2.0, January 2004"],
+    "GPL-2.0-only": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0-only": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International",
+                     "Creative Commons Attribution-ShareAlike 4.0 International"],
+}
+
+#: Address lines of the licence's publisher that follow its copyright line, and those of older copies.
+ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston, MA\s+02110-1301,?\s+USA"
+OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+ADDRESSED = ["GPL-2.0-only", "LGPL-2.1-only"]
+#: After this line, instructions for use may follow or be left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 #: Names that notices use, by SPDX identifier.
 LICENCE_NAMES = {

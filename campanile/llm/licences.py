@@ -6,10 +6,13 @@ only whole texts match and the comparison costs one hash join. All steps are Spa
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campanile.llm.licence_texts import EQUIVALENT_WORDS, LICENCE_NAMES, LICENCE_TEXTS, NOTICE_OPENINGS
+from campanile.llm.licence_texts import (ADDRESS, ADDRESSED, EQUIVALENT_WORDS, LICENCE_HEADINGS, LICENCE_NAMES, LICENCE_TEXTS,
+                                         NOTICE_OPENINGS, OLD_ADDRESS, TERMS_END)
 from campanile.sources.tables import read_table
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}(©]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)|all rights reserved)[^\n]*$"
@@ -31,14 +34,40 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
+def _rows(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.array(*(F.struct(*(
+        (F.array(*map(F.lit, x)) if isinstance(x, list) else F.lit(x)).alias(n) for x, n in zip(row, names))) for row in rows))))
+
+
+def _whole_texts(spark: SparkSession) -> DataFrame:
+    """(text, licence) of all known licences in the forms that they are passed on in.
+
+    A text may have a heading, an older address of its publisher, secure or plain links, and
+    instructions for use after its terms, with the copyright line in them filled in or not.
+    """
+    rows = []
+    for licence, text in LICENCE_TEXTS.items():
+        headings = ["", *LICENCE_HEADINGS[licence]]
+        if licence in ADDRESSED:
+            headings = [f"{h}\n{address}" for h in headings for address in ("", re.search(ADDRESS, text)[0])]
+        terms, end, _ = text.partition(TERMS_END)
+        texts = [text, re.sub(r"Copyright \[yyyy\].*", "", text), *([terms, terms + end] if end else [])]
+        rows.append((licence, headings, list(dict.fromkeys(texts))))
+    texts = (_rows(spark, rows, "licence", "headings", "texts").select("licence", "headings", F.explode("texts").alias("body"))
+             .select("licence", "body", F.explode("headings").alias("heading"))
+             .select("licence", F.concat_ws("\n", "heading", "body").alias("text")))
+    for old, new in ((ADDRESS, OLD_ADDRESS), ("https://", "http://"), ("http://", "https://")):
+        texts = texts.select("licence", F.explode(F.array_distinct(F.array(
+            "text", F.regexp_replace("text", old, new)))).alias("text"))
+    return texts.select("text", "licence")
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, licence) of all known licence texts and notices; their number is fixed."""
-    known = [(text, licence) for licence, text in LICENCE_TEXTS.items()]
-    known += [(f"{opening} {name}", licence) for licence, names in LICENCE_NAMES.items() for name in names
-              for opening in NOTICE_OPENINGS]
-    rows = F.array(*(F.struct(F.lit(text).alias("text"), F.lit(licence).alias("licence")) for text, licence in known))
-    return (spark.range(1).select(F.inline(rows)).groupBy(digest(F.col("text")).alias("digest"))
-            .agg(F.min("licence").alias("licence")))
+    notices = [(f"{opening} {name}", licence) for licence, names in LICENCE_NAMES.items() for name in names
+               for opening in NOTICE_OPENINGS]
+    return (_whole_texts(spark).union(_rows(spark, notices, "text", "licence"))
+            .groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -49,7 +78,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     Null counts as an empty text; texts without letters or digits match nothing. Rows that share
     a doc_id share their notices. Other columns are ignored.
     """
-    # A fixed list of about 250 rows.
+    # A fixed list of some hundred rows.
     known = F.broadcast(known_digests(docs.sparkSession))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = docs.select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).where("line <> ''")

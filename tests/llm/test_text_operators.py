@@ -92,6 +92,21 @@ def test_licences_match_as_whole_texts(spark):
     assert got == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_licences_match_with_and_without_headings(spark):
+    gpl, apache = LICENCE_TEXTS["GPL-2.0-only"], LICENCE_TEXTS["Apache-2.0"]
+    # Made-up copyright lines.
+    texts = [("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Made Up Person\n\n" + LICENCE_TEXTS["MIT"]),
+             ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n" + apache),
+             ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Made Up Person")),
+             ("Apache-2.0", apache.partition("END OF TERMS")[0]),
+             ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software "
+              "Foundation, Inc.,\n51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA\n" + gpl)]
+    texts += LICENCE_TEXTS.items()
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in scan_licences(docs).collect()} == {i: name for i, (name, _) in enumerate(texts)}
+    assert {"BSD-3-Clause", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= LICENCE_TEXTS.keys()
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Made-up captures in both versions of the format; bytes need not be text.
     def archive(version: int, fields: str, records: list[tuple[str, bytes]]) -> bytes:
