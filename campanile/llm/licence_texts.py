@@ -83,6 +83,45 @@ LICENCE_NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
+for _gnu, _name, _versions in (("GPL", "GNU General Public License", ("2.0", "3.0")),
+                               ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+                               ("AGPL", "GNU Affero General Public License", ("3.0",))):
+    for _version in _versions:
+        _short = _version.removesuffix(".0")
+        LICENCE_NAMES.setdefault(f"{_gnu}-{_version}-only", [
+            f"{_name}, version {_short}", f"{_gnu}v{_short}", f"{_gnu}-{_version}"])
+        LICENCE_NAMES[f"{_gnu}-{_version}-or-later"] = [
+            f"{_name}, version {_short} or later", f"{_name} v{_version} or later", f"{_gnu}v{_short} or later"]
+LICENCE_NAMES["Zlib"] = ["zlib License"]
+for _licence, _names in LICENCE_NAMES.items():
+    _names.append(_licence)
+
+#: Lines of the headers that licences ask for in source files, by SPDX identifier. A line that ends in
+#: "as published by" is read together with the next one, which has the version.
+HEADER_LINES = {
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License");',
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License.",
+                   'The ASF licenses this file to You under the Apache License, Version 2.0',
+                   'to you under the Apache License, Version 2.0 (the'],
+    "MPL-2.0": ["License, v. 2.0. If a copy of the MPL was not distributed with this",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+}
+for _gnu, _name, _versions in (("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                               ("AGPL", "Affero General", ("3.0",))):
+    for _version in _versions:
+        _short, _by = _version.removesuffix(".0"), "as published by the Free Software Foundation"
+        HEADER_LINES[f"{_gnu}-{_version}-or-later"] = [
+            f"{start}under the terms of the GNU {_name} Public License {_by}, either version {_short} of the License, or{end}"
+            for start in ("", "it ", "modify it ") for end in ("", " (at your option)", " (at your option) any later version.")]
+        HEADER_LINES[f"{_gnu}-{_version}-only"] = [
+            f"{start}under the terms of the GNU {_name} Public License{text}" for start in ("", "it ", "modify it ")
+            for text in (f" version {_short} {_by}.", f" {_by}, version {_short}.", f" {_by}; version {_short}.")]
+
 #: What a notice says before the name.
 NOTICE_OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under",
                    "This work is licensed under", "This software is licensed under", "SPDX-License-Identifier:"]

@@ -11,8 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campanile.llm.licence_texts import (ADDRESS, ADDRESSED, EQUIVALENT_WORDS, LICENCE_HEADINGS, LICENCE_NAMES, LICENCE_TEXTS,
-                                         NOTICE_OPENINGS, OLD_ADDRESS, TERMS_END)
+from campanile.llm.licence_texts import (ADDRESS, ADDRESSED, EQUIVALENT_WORDS, HEADER_LINES, LICENCE_HEADINGS, LICENCE_NAMES,
+                                         LICENCE_TEXTS, NOTICE_OPENINGS, OLD_ADDRESS, TERMS_END)
 from campanile.sources.tables import read_table
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}(©]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)|all rights reserved)[^\n]*$"
@@ -66,10 +66,17 @@ def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, licence) of all known licence texts and notices; their number is fixed."""
     notices = [(f"{opening} {name}", licence) for licence, names in LICENCE_NAMES.items() for name in names
                for opening in NOTICE_OPENINGS]
+    notices += [(line, licence) for licence, lines in HEADER_LINES.items() for line in lines]
     return (_whole_texts(spark).union(_rows(spark, notices, "text", "licence"))
             .groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence")))
 
 
+def _notice_lines(text: Column) -> Column:
+    """The lines of a text; a GNU header's line has its version, and a plus sign is spelled out."""
+    text = F.regexp_replace(text, r"(Public License[^\n]{0,20} as published by)[^\p{L}\n]*\n[^\p{L}\n]*", "$1 ")
+    return F.split(F.regexp_replace(text, r"(GPL-?v?\d(?:\.\d)?)\+", "$1-or-later"), r"\n")
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Find documents (doc_id, text) that are a known licence, or hold a known notice as a line.
 
@@ -81,7 +88,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     # A fixed list of some hundred rows.
     known = F.broadcast(known_digests(docs.sparkSession))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = docs.select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).where("line <> ''")
+    lines = docs.select("doc_id", F.explode(_notice_lines(F.col("text"))).alias("line")).where("line <> ''")
     notices = (lines.join(known, digest(F.col("line")) == known["digest"])
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices")))
     whole = docs.select("doc_id", digest(F.col("text")).alias("text_digest"))

@@ -107,6 +107,19 @@ def test_full_licences_match_with_and_without_headings(spark):
     assert {"BSD-3-Clause", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= LICENCE_TEXTS.keys()
 
 
+def test_notices_name_licences_by_identifier_or_standard_header(spark):
+    names = ["BSD-3-Clause", "ISC", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-or-later", "Apache-2.0", "CC0-1.0", "Zlib"]
+    texts = [(name, f"// SPDX-License-Identifier: {name}\ncode") for name in names] + [
+        ("GPL-2.0-or-later", "/* SPDX-License-Identifier: GPL-2.0+ */"), ("GPL-2.0-only", "# SPDX-License-Identifier: GPL-2.0"),
+        ("Apache-2.0", '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'),
+        ("MPL-2.0", " * This Source Code Form is subject to the terms of the Mozilla Public\n"
+                    " * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can"),
+        ("GPL-3.0-or-later", " * it under the terms of the GNU General Public License as published by\n"
+                             " * the Free Software Foundation, either version 3 of the License, or\n * (at your option)")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.notices for r in scan_licences(docs).collect()} == {i: [name] for i, (name, _) in enumerate(texts)}
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Made-up captures in both versions of the format; bytes need not be text.
     def archive(version: int, fields: str, records: list[tuple[str, bytes]]) -> bytes:
