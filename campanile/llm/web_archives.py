@@ -30,35 +30,51 @@ ARC_FIELDS = {
 }
 RECORD_SCHEMA = "archive string, offset long, url string, date string, content_type string, http_header string, payload binary"
 _BATCH_BYTES = 4_000_000
+_DATED = re.compile(r"(?P<url>.*?) (?P<ip>[0-9.]+|[0-9a-fA-F:.]*:[0-9a-fA-F:.]*|-) (?P<date>[0-9]{14}) (?P<rest>.*)")
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def _header_fields(line: str, names: list[str]) -> dict[str, str]:
+    """The fields of a record's header line; a URL or content type may hold blanks, and fields may be missing."""
+    values = line.split(" ")
+    if len(values) == len(names):
+        return dict(zip(names, values))
+    m = _DATED.fullmatch(line)
+    if not m:
+        extra = max(len(values) - len(names), 0)
+        values = [" ".join(values[:extra + 1]), *values[extra + 1:]]
+        return dict(zip(names, values)) if extra else {"URL": values[0]}
+    after, rest = m["rest"].split(" "), len(names) - names.index("Content-type") - 1
+    content_type = " ".join(after[:-rest]) or (after[0] if len(after) > 1 else "")
+    return {"URL": m["url"], "IP-address": m["ip"], "Archive-date": m["date"], "Content-type": content_type}
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
     """(offset, header fields, body) of every record of one archive after its version block.
 
-    Reading stops at a header line that does not fit the declared version, or at a body that is
-    shorter than declared: what follows can't be told apart.
+    Reading stops at a header line without a length, or at a body that is shorter than declared:
+    what follows can't be told apart. It is then the last item, with None for its fields.
     """
     at, fields = 0, None
     while at < len(content):
         end = content.find(b"\n", at)
-        line = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
+        line = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip()
         if not line:
             at = end + 1 if end >= 0 else len(content)
             continue
-        values = line.split(" ")
-        if not values[-1].isdigit() or end < 0 or fields and len(values) != len(fields):
-            return
-        body = content[end + 1:end + 1 + int(values[-1])]
-        if len(body) < int(values[-1]):
-            return
+        length = re.search(r" ([0-9]+)$", line)
+        body = content[end + 1:end + 1 + int(length[1])] if length and end >= 0 else b""
+        if not length or end < 0 or len(body) < int(length[1]):
+            break
         if fields is None:
             version = body.split(b" ", 1)[0].decode("ascii", "replace")
             if not line.startswith("filedesc:") or version not in ARC_FIELDS:
-                return
+                break
             fields = ARC_FIELDS[version]
         else:
-            yield at, dict(zip(fields, values)), body
+            yield at, _header_fields(line, fields), body
         at = end + 1 + len(body)
+    if at < len(content):
+        yield at, None, content[at:]
 
 
 def _split_http(body: bytes) -> tuple[bytes, bytes]:
@@ -83,11 +99,31 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size_of: int) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
+def _unpacked(content: bytes | None) -> bytes:
+    content = content or b""
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
+def unread_archives(archives: DataFrame) -> DataFrame:
+    """Archives (archive, content) whose reading stops early: archive, offset and unread_bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*(batch.column(c) for c in ("archive", "content"))):
+                for offset, fields, rest in arc_records(_unpacked(content.as_py())):
+                    if fields is None:
+                        yield pa.RecordBatch.from_arrays([pa.array([name.as_py()], pa.string()), pa.array([offset], pa.int64()),
+                                                          pa.array([len(rest)], pa.int64())], ["archive", "offset", "unread_bytes"])
+
+    return archives.select(F.col("archive").cast("string").alias("archive"), "content").mapInArrow(
+        run, "archive string, offset long, unread_bytes long")
+
+
 def read_arc(archives: DataFrame) -> DataFrame:
     """The records of ARC archives (archive: name, content: binary, gzip or plain).
 
     The date is the archive date as WARC writes it, or null if it isn't one. A null or empty
-    archive, or one that does not start with a version block, has no records.
+    archive, or one that does not start with a version block, has no records; ``unread_archives``
+    has what could not be read.
     """
     schema = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("url", pa.string()), ("date", pa.string()),
                         ("content_type", pa.string()), ("http_header", pa.string()), ("payload", pa.binary())])
@@ -95,14 +131,13 @@ def read_arc(archives: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for name, content in zip(*(batch.column(c) for c in ("archive", "content"))):
-                content = content.as_py() or b""
-                if content.startswith(b"\x1f\x8b"):
-                    content = gzip.decompress(content)
-                for offset, fields, body in arc_records(content):
+                for offset, fields, body in arc_records(_unpacked(content.as_py())):
+                    if fields is None:
+                        break
                     header, payload = _split_http(body)
-                    d = fields["Archive-date"]
+                    d = fields.get("Archive-date", "")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z" if re.fullmatch(r"\d{14}", d) else None
-                    yield (name.as_py(), offset, fields["URL"], date, fields["Content-type"],
+                    yield (name.as_py(), offset, fields["URL"], date, fields.get("Content-type"),
                            header.decode("utf-8", "replace"), payload)
 
     return archives.select(F.col("archive").cast("string").alias("archive"), "content").mapInArrow(
@@ -214,10 +249,12 @@ def archived_payloads(records: DataFrame, key: Column) -> DataFrame:
         revisits.select("key", "full_bytes", "full_digest", "record_type", "response"))
 
 
-def convert_archives(archives: DataFrame, path: str, first: Column | None = None) -> None:
+def convert_archives(archives: DataFrame, path: str, first: Column | None = None) -> DataFrame:
     """Convert ARC archives (archive, content) to WARC files under ``path``.
 
     ``first`` ranks records with equal payloads (see ``to_warc_records``); by default the earliest
-    capture is the response.
+    capture is the response. Returns the archives that could not be read to their end (see
+    ``unread_archives``); they are read again when that table is used.
     """
     write_warc(to_warc_records(read_arc(archives), F.col("date") if first is None else first), path)
+    return unread_archives(archives)

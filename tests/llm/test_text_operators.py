@@ -18,7 +18,7 @@ from campanile.llm.licence_texts import LICENCE_TEXTS
 from campanile.llm.licences import scan_licences
 from campanile.llm.main_content import extract_main_text, learn_weights
 from campanile.llm.quality import score_quality, train_quality_model
-from campanile.llm.web_archives import archived_payloads, convert_archives, read_warc
+from campanile.llm.web_archives import archived_payloads, convert_archives, read_arc, read_warc, unread_archives
 
 ODD_TEXTS = [None, "", " ", "a", "Hello, the WORLD's é <|endoftext|> 12", "ΑΣ ΟΔΟΣ", "a\x1cb", "中文🙂", "a" * 3000]
 
@@ -145,3 +145,21 @@ def test_archives_convert_and_read_back(spark, tmp_path):
                    "http://b/": (len(same), digest[same], "revisit", "http://a/"),
                    "http://c/": (5, digest[other], "response", None), "http://d/": (5, digest[other], "response", None),
                    "http://e/": (0, digest[b""], "response", None)}
+
+
+def test_archives_are_read_past_unusual_header_lines(spark):
+    # Made-up captures; the last header of the second archive is deliberately broken.
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    start = b"filedesc://x 0.0.0.0 20240101000000 text/plain %d\n" % len(about) + about
+    when = "192.0.2.1 20240102030405"
+    lines = [f"http://a/b c {when} text/html", f"http://b/ {when} text/html; charset=utf-8", f"http://c/ {when}",
+             f"http://d/ e {when} text/html; charset=utf-8", f"http://f/ {when} text/html"]
+    whole = start + b"".join(f"\n{line} 4\n".encode() + b"body" for line in lines)
+    archives = spark.createDataFrame([("whole", bytearray(whole)), ("cut", bytearray(whole + b"\nhttp://g/ no length\nbody"))],
+                                     "archive string, content binary")
+    got = read_arc(archives).where("archive = 'whole'").orderBy("offset").collect()
+    assert [(r.url, r.content_type) for r in got] == [
+        ("http://a/b c", "text/html"), ("http://b/", "text/html; charset=utf-8"), ("http://c/", ""),
+        ("http://d/ e", "text/html; charset=utf-8"), ("http://f/", "text/html")]
+    assert {r.date for r in got} == {"2024-01-02T03:04:05Z"} and {bytes(r.payload) for r in got} == {b"body"}
+    assert [tuple(r) for r in unread_archives(archives).collect()] == [("cut", len(whole) + 1, 24)]
