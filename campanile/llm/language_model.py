@@ -1,9 +1,10 @@
 """Score documents with a smoothed n-gram model of the whole corpus.
 
-The model is a weighted automaton. A word that training texts hold is a state; an arc leads to
-each word that followed it there, and a failure arc leads to the root, which knows single words.
-A text is scored from left to right: the state is carried along, and the log-probability of the
-arc taken, or of the failure arc and the root's arc, is added up.
+The model is a weighted automaton. A run of up to ``STATE_WORDS`` words that training texts hold
+is a state; an arc leads to each word that followed it there, and a failure arc leads to the state
+without its first word, and from one word to the root, which knows single words. A text is scored
+from left to right: the state is carried along, and the log-probability of the next word, over its
+arcs from the state and from all that it fails to, is added up.
 
 The automaton grows with the corpus and is never gathered. Documents are dealt to blocks. Each
 block asks for the arcs that its texts use, packed by range of their hashes; the ranges are
@@ -25,7 +26,9 @@ from campanile.llm.languages import fold_of
 from campanile.sources.tables import read_table
 
 BLOCK_BYTES = 8_000_000
-ARC_SHARE = 0.2
+STATE_WORDS = 3
+#: For states of one word, two and so on: how often one must occur for its arcs to weigh as much as its failure arc.
+EVEN_COUNTS = (500.0, 50.0, 10.0)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -113,29 +116,44 @@ def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
             np.concatenate([_restored(c, np.int64) for c in table.column("counts").to_pylist()]))
 
 
-def _arcs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all root arcs and word arcs that a block's texts use, and how often it trains them.
+def _arcs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all arcs that a block's texts use, and how often it trains them.
 
-    Returns keys, own counts, root arc and word arc of every token, and text starts.
+    Returns keys, own counts, the arcs of every token (a row for the root's, then one for each
+    length of state; -1 where a text has not had so many words), and text starts.
     """
     tokens, starts = _tokens(table.select(["text"]).to_batches())
-    before = np.concatenate(([_END], tokens[:-1]))
-    keys, which = np.unique(np.concatenate([tokens, mix(mix(before) + tokens)]), return_inverse=True)
     train = np.repeat(_flags(table, "train"), np.diff(starts))
-    counts = np.bincount(which, np.concatenate([train, train]), len(keys)).astype(np.int64)
-    return keys, counts, which[:len(tokens)], which[len(tokens):], starts
-
-
-def log_probabilities(root: np.ndarray, arc: np.ndarray, state: np.ndarray, size: CorpusSize) -> np.ndarray:
-    """log10 probability of each token from the counts of its root arc, its arc and its state.
+    # The end of the text before is the first word that a state can hold.
+    past = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts)) + 1
+    runs = [tokens]
+    for _ in range(STATE_WORDS):
+        runs.append(mix(mix(np.concatenate(([_END], runs[-1][:-1]))) + tokens))
+    used = np.stack([past >= n for n in range(STATE_WORDS + 1)])
+    keys, which = np.unique(np.stack(runs)[used], return_inverse=True)
+    counts = np.bincount(which, np.broadcast_to(train, used.shape)[used], len(keys)).astype(np.int64)
+    arcs = np.full(used.shape, -1)
+    arcs[used] = which
+    return keys, counts, arcs, starts
+
+
+def log_probabilities(arcs: np.ndarray, end: int, size: CorpusSize) -> np.ndarray:
+    """log10 probability of each token from the counts of its arcs (see ``_arcs``) and of text ends.
 
     The root discounts every known word a little (by the Good-Turing estimate) and gives what is
-    left to words it does not know, which count as one. A state gives ``ARC_SHARE`` to its arcs
-    and the rest to the failure arc; a state that training never saw only fails.
+    left to words it does not know, which count as one. A state that occurs c times gives
+    c / (c + its even count) to its arcs and the rest to the failure arc, so one that training
+    never saw only fails.
     """
     discount = size.once / max(size.once + 2 * size.twice, 1) * 0.98 + 0.01
-    known = np.where(root > 0, root - discount, discount * size.types) / max(size.tokens, 1) if size.tokens else 1.0
-    return np.log10(np.where(state > 0, ARC_SHARE * arc / np.maximum(state, 1) + (1 - ARC_SHARE) * known, known))
+    root = arcs[0]
+    chance = (np.where(root > 0, root - discount, discount * size.types) / max(size.tokens, 1) if size.tokens
+              else np.ones(len(root)))
+    for shorter, arc, even in zip(arcs, arcs[1:], EVEN_COUNTS):
+        # A state is the run that the token before ended; before the first token, that is a text's end.
+        state = np.concatenate(([end], shorter[:-1]))
+        chance = np.where(arc >= 0, (np.maximum(arc, 0) + even * chance) / (np.maximum(state, 0) + even), chance)
+    return np.log10(chance)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -175,12 +193,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                          "places": places, "totals": totals})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts, root, arc, starts = _arcs(table)
+        keys, counts, arcs, starts = _arcs(table)
         first = _range_starts(keys, shards)
         for shard, places, totals in zip(*(answers.column(c).to_pylist() for c in ("shard", "places", "totals"))):
             counts[first[shard] + _restored(places, np.int64, rising=True)] = _restored(totals, np.int64)
-        words, end = counts[root], counts[np.searchsorted(keys, _END)]
-        logs = log_probabilities(words, counts[arc], np.concatenate(([end], words[:-1])), size)
+        words = counts[arcs[0]]
+        logs = log_probabilities(np.where(arcs >= 0, counts[arcs], -1), counts[np.searchsorted(keys, _END)], size)
         base = np.log10((words + 1) / (size.tokens + size.types + 1))
 
         def per_text(values: np.ndarray) -> np.ndarray:

@@ -46,6 +46,15 @@ def test_scores_count_all_training_tokens(spark):
         assert row.score < 0
 
 
+def test_scores_follow_passages_longer_than_word_pairs(spark):
+    # Made-up passages: only the third word back tells which word comes next.
+    texts = ["red b c rarest", "blue b c common"] * 2000
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(-1, "red b c rarest", False), (-2, "red b c common", False)]
+    got = {r.doc_id: r.score for r in score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, train boolean")).where("doc_id < 0").collect()}
+    assert got[-1] > 2 * math.log10(0.5) and got[-2] < got[-1] - 1.5
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     train, test = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
