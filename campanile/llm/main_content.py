@@ -172,8 +172,26 @@ def page_tokens(html: str) -> list[tuple[str, str]]:
     return tokens
 
 
+def _enclosing(tokens: list[tuple[str, str]], region: tuple[int, int]) -> tuple[int, int]:
+    """The innermost article or main element around a region, or the region itself."""
+    opened = {"article": [], "main": []}
+    for k, (kind, _) in enumerate(tokens):
+        if kind in opened and k <= region[0]:
+            opened[kind].append(k)
+        elif kind in opened:
+            opened[kind].append(None)
+        elif kind[1:] in opened and kind[0] == "/" and opened[kind[1:]]:
+            start = opened[kind[1:]].pop()
+            if start is not None and k + 1 >= region[1] > region[0]:
+                return start, k + 1
+    return region
+
+
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """The text of the highest-scoring region; unknown tags cost the most."""
+    """The text of the highest-scoring region, up to the borders of the article or main element around it.
+
+    Unknown tags cost the most.
+    """
     tokens = page_tokens(html)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for k, (kind, text) in enumerate(tokens):
@@ -182,6 +200,7 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             total, start = 0.0, k + 1
         elif total > best:
             best, region = total, (start, k + 1)
+    region = _enclosing(tokens, region)
     blocks = [[]]
     for kind, text in tokens[slice(*region)]:
         if kind == WORD:

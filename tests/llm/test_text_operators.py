@@ -16,7 +16,7 @@ from campanile.llm.language_model import score_texts
 from campanile.llm.languages import identify_languages, train_language_model
 from campanile.llm.licence_texts import LICENCE_TEXTS
 from campanile.llm.licences import scan_licences
-from campanile.llm.main_content import extract_main_text, learn_weights
+from campanile.llm.main_content import FRAMES, WORD, extract_main_text, learn_weights, main_text
 from campanile.llm.quality import score_quality, train_quality_model
 from campanile.llm.web_archives import archived_payloads, convert_archives, read_arc, read_warc, unread_archives
 
@@ -93,6 +93,11 @@ def test_main_text_is_kept_within_elements_named_like_side_elements(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages, learn_weights(pages)).collect()} == dict.fromkeys(range(4), text)
 
 
+def test_main_text_keeps_a_short_list_at_the_end_of_an_article():
+    page = "<p>Site</p><article><p>Some made-up words of text</p><ul><li>One</li><li>Two</li></ul></article><p>More</p>"
+    assert main_text(page, FRAMES | {WORD: 1.0}) == "Some made-up words of text\n\nOne\n\nTwo"
+
+
 def test_licences_match_as_whole_texts(spark):
     mit = "Copyright (c) 2020 Made Up Person\n" + LICENCE_TEXTS["MIT"].replace("SOFTWARE", "Software,")
     docs = spark.createDataFrame([(1, mit), (2, "Text.\nLicenced under the apache licence version 2.0"), (3, None),
