@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 SPACES = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 20
@@ -69,6 +71,15 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def map_batches(df: DataFrame, run, schema: StructType) -> DataFrame:
+    """``df.mapInArrow(run, schema)``, which fails by itself when a column's name holds a dot."""
+    if not any("." in name for name in df.columns):
+        return df.mapInArrow(run, schema)
+    inner = lambda name: name.replace(".", "\uff0e")
+    fields = [StructField(inner(f.name), f.dataType, f.nullable) for f in schema.fields]
+    return df.toDF(*map(inner, df.columns)).mapInArrow(run, StructType(fields)).toDF(*schema.names)
+
+
 def word_hashes(column: pa.Array, breaks: np.ndarray = WHITE_SPACE,
                 fold: np.ndarray = LOWER_ASCII) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where the words of each text start in that array.
