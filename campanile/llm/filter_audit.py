@@ -139,7 +139,9 @@ def document_failures(docs: DataFrame) -> DataFrame:
         "shouting": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text),
         "symbols": text.rlike("[#$%&*|]"), "_digest": F.unhex(F.sha2(text.cast("binary"), 256))}).drop("text", "_words"),
         scratch_path(docs.sparkSession, "filter-marks"))
-    firsts = marked.groupBy("_digest").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    # Written, so that both sides of the join are plain shuffles and Spark can split a text with very many copies.
+    firsts = materialize(marked.groupBy("_digest").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n"))
+                         .where("_n > 1").drop("_n"), scratch_path(docs.sparkSession, "filter-firsts"))
     return (marked.join(firsts, "_digest", "left")
             .withColumn("copied", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False))).drop("_digest", "_first"))
 
