@@ -5,16 +5,15 @@ the valence lexicon adds its score, flipped and damped by -0.74 when the token r
 before it is a negation. The sum ``s`` is normalised to ``s / sqrt(s*s + 15)`` in
 [-1, 1]; text without a lexicon hit scores 0.
 
-The lexicon is a lookup table. It is brought to the driver only after its size is
-checked and then travels inside the plan as a bucketed literal, so scoring is one
-projection with no join and no shuffle. Larger lexicons take a broadcast-free join path.
+The lexicon is a lookup table of any size (``campanile.operators.lookup``): a small one
+travels in the plan and scoring is one projection; a larger one is joined first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from campanile.operators.lookup import Lookup, literal_map
+from campanile.operators.lookup import Lookup, literal_map, look_up
 
 # Negation words that flip the valence of the token that follows them.
 NEGATIONS = ("not", "no", "never", "non", "isn't", "don't", "didn't")
@@ -22,7 +21,6 @@ NEGATION_FACTOR = -0.74
 # Normalisation constant of the compound score.
 ALPHA = 15.0
 TOKEN_PATTERN = r"[\p{L}']+"
-MAX_LITERAL_LEXICON = 200_000
 
 
 def lexicon_from_word_lists(word_lists: DataFrame) -> DataFrame:
@@ -31,13 +29,10 @@ def lexicon_from_word_lists(word_lists: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.avg("score").alias("score")))
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LITERAL_LEXICON) -> Lookup:
-    """A ``Lookup`` from a ``(word, score)`` table whose size is checked first."""
-    scores = lexicon.select("word", F.col("score").cast("double").alias("score"))
-    try:
-        return literal_map(scores, "word", "score", "double", max_entries)
-    except ValueError as exc:
-        raise ValueError(f"lexicon above {max_entries} entries; use score_by_join") from exc
+def lexicon_map(lexicon: DataFrame, max_entries: int | None = None) -> Lookup:
+    """A ``Lookup`` from a small ``(word, score)`` table."""
+    return literal_map(lexicon.select("word", F.col("score").cast("double").alias("score")),
+                       "word", "score", "double", max_entries)
 
 
 def tokens(text: Column) -> Column:
@@ -61,21 +56,10 @@ def sentiment_score(text: Column, lex: Lookup) -> Column:
     return s / F.sqrt(s * s + F.lit(ALPHA))
 
 
-def score_by_join(docs: DataFrame, key: list[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """The same score for any lexicon size: explode tokens, join, sum per document.
-
-    Documents without a hit keep their row (score 0) through a left join on the key.
-    """
-    toks = tokens(F.col(text))
-    negations = F.array(*[F.lit(w) for w in NEGATIONS])
-    exploded = docs.select(*key, F.posexplode(toks).alias("i", "token"),
-                           toks.alias("_toks"))
-    flagged = exploded.select(*key, "token", ((F.col("i") > 0) & F.array_contains(
-        negations, F.get(F.col("_toks"), F.col("i") - 1))).alias("neg"))
-    hits = (flagged.join(lexicon.select(F.col("word").alias("token"), "score"), "token")
-            .groupBy(*key)
-            .agg(F.sum(F.when(F.col("neg"), F.col("score") * NEGATION_FACTOR)
-                       .otherwise(F.col("score"))).alias("_s")))
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    return (docs.join(hits, key, "left")
-            .withColumn("sentiment", s / F.sqrt(s * s + F.lit(ALPHA))).drop("_s"))
+def with_sentiment(docs: DataFrame, text: str, lexicon: DataFrame, name: str = "sentiment",
+                   max_entries: int | None = None) -> DataFrame:
+    """Add the compound score of a text column against a ``(word, score)`` table of any size."""
+    columns = docs.columns
+    docs, lex = look_up(docs, tokens(F.col(text)), lexicon.where("word is not null and score is not null"),
+                        "word", "score", "double", max_entries)
+    return docs.select(*columns, sentiment_score(F.col(text), lex).alias(name))

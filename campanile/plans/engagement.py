@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campanile.functions.dates import add_minutes
 from campanile.functions.text import capitalize
-from campanile.operators.sentiment import lexicon_from_word_lists, lexicon_map, sentiment_score
+from campanile.operators.sentiment import lexicon_from_word_lists, with_sentiment
 from campanile.plans.posts import audience_slot_medians, listed_mentions, stored_posts
 from campanile.plans.schedule import LEAD_MINUTES, captured_programmes, weekly_schedule
 from campanile.session import scratch_path
@@ -21,7 +21,6 @@ def airing_posts(airings: DataFrame, mentions: DataFrame, word_lists: DataFrame,
     the start, had begun. The starts of a programme travel as one array (an entry per airing),
     so each post finds its airing in its own row, however many posts a programme has.
     """
-    lexicon = lexicon_map(lexicon_from_word_lists(word_lists))
     starts = airings.groupBy("_key").agg(F.collect_set("start").alias("starts"))
     posts = (mentions.groupBy("programme", "post_id")
              .agg(F.min(F.struct("user_id", "created_local", "text")).alias("post"))
@@ -30,7 +29,7 @@ def airing_posts(airings: DataFrame, mentions: DataFrame, word_lists: DataFrame,
     placed = (posts.withColumn("begun", begun).join(starts, "_key")
               .withColumn("start", F.array_max(F.filter("starts", lambda s: s <= F.col("begun"))))
               .where("start is not null"))
-    return (placed.select("_key", "start", "user_id", sentiment_score(F.col("text"), lexicon).alias("sentiment"))
+    return (with_sentiment(placed.select("_key", "start", "user_id", "text"), "text", lexicon_from_word_lists(word_lists))
             .groupBy("_key", "start")
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"),
                  F.avg("sentiment").alias("mean_sentiment")))

@@ -13,9 +13,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from campanile.operators.lookup import literal_map, space_tokens
+from campanile.operators.lookup import look_up, space_tokens
 from campanile.plans.reviews import corpus
-from campanile.sources.tables import read_table
+from campanile.session import scratch_path
+from campanile.sources.tables import materialize, read_table
 
 MAX_FEATURES = 500
 NUM_WORDS = 1000
@@ -99,14 +100,17 @@ def unit_hash(seed: int, key: Column) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(float(16 ** 13))
 
 
+def split_name(key: Column, test: float = TEST_SHARE, validation: float = VALIDATION_SHARE,
+               seeds: tuple[int, int] = SPLIT_SEEDS) -> Column:
+    """Test first, then validation from the rest, else train; a pure function of the key."""
+    return (F.when(unit_hash(seeds[0], key) < test, F.lit("test"))
+            .when(unit_hash(seeds[1], key) < validation, F.lit("validation"))
+            .otherwise(F.lit("train")))
+
+
 def split_dataset(docs: DataFrame, test: float = TEST_SHARE, validation: float = VALIDATION_SHARE,
                   seeds: tuple[int, int] = SPLIT_SEEDS) -> DataFrame:
-    """Test first, then validation from the rest; a pure function of ``doc_id``."""
-    key = F.col("doc_id")
-    split = (F.when(unit_hash(seeds[0], key) < test, F.lit("test"))
-             .when(unit_hash(seeds[1], key) < validation, F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return docs.select("doc_id", split.alias("split"))
+    return docs.select("doc_id", split_name(F.col("doc_id"), test, validation, seeds).alias("split"))
 
 
 # ---------------------------------------------------------------------------
@@ -116,10 +120,15 @@ def split_dataset(docs: DataFrame, test: float = TEST_SHARE, validation: float =
 def build_vocabulary(train_docs: DataFrame, num_words: int = NUM_WORDS) -> DataFrame:
     """Ids from 1 by falling count; ties by first appearance (ascending doc_id, then
     token position). Only ids below ``num_words`` are kept, so the result is bounded."""
-    toks = train_docs.select("doc_id", F.posexplode(space_tokens(F.col("text"))).alias("pos", "word"))
-    stats = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
-                                     F.min(F.struct("doc_id", "pos")).alias("first"))
-    top = stats.orderBy(F.col("count").desc(), F.col("first").asc()).limit(max(num_words - 1, 0))
+    words = space_tokens(F.col("text"))
+    counts = (train_docs.select(F.explode(words).alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    # First positions are needed only for words that can still be among the most frequent.
+    least = counts.orderBy(F.col("count").desc()).limit(max(num_words - 1, 0)).agg(F.min("count")).first()[0]
+    frequent = counts.where(F.col("count") >= F.lit(least))
+    top = (train_docs.select("doc_id", F.posexplode(words).alias("pos", "word")).join(frequent, "word")
+           .groupBy("word", "count").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
+           .orderBy(F.col("count").desc(), F.col("first").asc()).limit(max(num_words - 1, 0)))
     w = Window.orderBy(F.col("count").desc(), F.col("first").asc())
     return top.select("word", F.row_number().over(w).cast("int").alias("id"),
                       F.col("count").cast("long"))
@@ -127,7 +136,7 @@ def build_vocabulary(train_docs: DataFrame, num_words: int = NUM_WORDS) -> DataF
 
 def encode_sequences(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Token ids in order; unknown tokens dropped; empty text gives an empty list."""
-    ids = literal_map(vocabulary, "word", "id", "int", max_entries=NUM_WORDS * 100)
+    docs, ids = look_up(docs, space_tokens(F.col("text")), vocabulary, "word", "id", "int")
     seq = F.filter(F.transform(space_tokens(F.col("text")), ids.get),
                    lambda x: x.isNotNull())
     encoded = docs.select("doc_id", seq.alias("ids"))
@@ -275,11 +284,14 @@ def _pool_by_join(padded: DataFrame, ids: DataFrame, dim: int) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 class CorpusFeatures:
-    """The chain of feature tables of one corpus, built lazily and shared."""
+    """The chain of feature tables of one corpus, built lazily and shared.
+
+    Every table reads the corpus several times, so it is prepared once and written.
+    """
 
     def __init__(self, spark: SparkSession, base: str, docs: DataFrame | None = None):
         self.spark, self.base = spark, base
-        self.docs = docs if docs is not None else corpus(spark, base)
+        self.docs = docs if docs is not None else materialize(corpus(spark, base), scratch_path(spark, "corpus"))
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -292,8 +304,7 @@ class CorpusFeatures:
 
     def vocabulary(self) -> DataFrame:
         def build():
-            fit = self.docs.join(self.splits().filter(F.col("split") != "test"), "doc_id")
-            return build_vocabulary(fit)
+            return build_vocabulary(self.docs.where(split_name(F.col("doc_id")) != "test"))
         return self._get("vocabulary", build)
 
     def sequences(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from campanile.functions.dates import shift_hours, to_event_time, utc_wall_clock
 from campanile.functions.numeric import row_median
 from campanile.functions.text import capitalize, lower_strip, strip_emoji, title_case
-from campanile.operators.sentiment import lexicon_from_word_lists, lexicon_map, sentiment_score
+from campanile.operators.sentiment import lexicon_from_word_lists, with_sentiment
 from campanile.sources.tables import materialize, read_table
 from campanile.session import scratch_path
 
@@ -167,10 +167,8 @@ def mentions_per_person(mentions: DataFrame) -> DataFrame:
 
 def post_sentiment(mentions: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Lexicon sentiment of each distinct (programme, post) of the mention table."""
-    lex = lexicon_map(lexicon_from_word_lists(word_lists))
     posts = mentions.select("post_id", "programme", "text").dropDuplicates(["programme", "post_id"])
-    return posts.select("post_id", "programme", "text",
-                        sentiment_score(F.col("text"), lex).alias("sentiment"))
+    return with_sentiment(posts, "text", lexicon_from_word_lists(word_lists))
 
 
 # ---------------------------------------------------------------------------

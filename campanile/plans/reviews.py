@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 
 from campanile.functions.text import (WHITESPACE_CLASS, letters_only, squeeze_whitespace,
                                       strip_escape_tags, strip_urls)
-from campanile.operators.lookup import Lookup, literal_map, literal_set, space_tokens
-from campanile.operators.sentiment import lexicon_from_word_lists, lexicon_map, sentiment_score
+from campanile.operators.lookup import Lookup, look_up, look_up_set, space_tokens
+from campanile.operators.sentiment import lexicon_from_word_lists, with_sentiment
 from campanile.sources.tables import materialize, read_table
 from campanile.session import scratch_path
 
@@ -85,18 +85,20 @@ def word_list(word_lists: DataFrame, name: str) -> DataFrame:
     return word_lists.filter(F.col("list_name") == name)
 
 
-def contraction_map(word_lists: DataFrame) -> Lookup:
+def contraction_table(word_lists: DataFrame) -> DataFrame:
     """Contraction -> expansion; a contraction listed without an expansion is ignored."""
-    table = (word_list(word_lists, "contraction").filter(F.col("value").isNotNull())
-             .groupBy("word").agg(F.min("value").alias("value")))
-    return literal_map(table, "word", "value", "string")
+    return (word_list(word_lists, "contraction").filter(F.col("value").isNotNull())
+            .groupBy("word").agg(F.min("value").alias("value")))
+
+
+def whitespace_tokens(text: Column) -> Column:
+    return F.split(text, f"{WHITESPACE_CLASS}+")
 
 
 def expand_contractions(text: Column, contractions: Lookup) -> Column:
     """Each whitespace token of the text that is a listed contraction, left to right,
     is replaced everywhere in the text, also inside longer words, by its expansion."""
-    toks = F.split(text, f"{WHITESPACE_CLASS}+")
-    listed = F.filter(toks, contractions.contains)
+    listed = F.filter(whitespace_tokens(text), contractions.contains)
     return F.aggregate(listed, text, lambda acc, t: F.replace(acc, t, contractions.get(t)))
 
 
@@ -116,16 +118,17 @@ def clean_after_urls(t: Column, contractions: Lookup) -> Column:
 def clean_review_text(loaded: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The URL-free lower-case text is its own column first: contraction expansion reads
     it twice (its tokens and the text it rewrites)."""
-    contractions = contraction_map(word_lists)
     lowered = loaded.select("asin", "label", "review_text",
                             strip_urls(F.lower(F.col("review_text"))).alias("_lowered"))
+    lowered, contractions = look_up(lowered, whitespace_tokens(F.col("_lowered")), contraction_table(word_lists),
+                                    "word", "value", "string")
     return lowered.select("asin", "label", "review_text",
                           clean_after_urls(F.col("_lowered"), contractions).alias("clean_text"))
 
 
 def remove_stop_words(cleaned: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Drop listed stop words (case-sensitive), keeping order and repeats of the rest."""
-    stops = literal_set(word_list(word_lists, "stop_word"), "word")
+    cleaned, stops = look_up_set(cleaned, space_tokens(F.col("clean_text")), word_list(word_lists, "stop_word"), "word")
     kept = F.filter(space_tokens(F.col("clean_text")), lambda t: ~stops.contains(t))
     kept_text = cleaned.select("asin", "label", F.array_join(kept, " ").alias("text"))
     return kept_text.select("asin", "label", "text", F.length("text").cast("int").alias("length"))
@@ -153,10 +156,11 @@ def lemma_table(word_lists: DataFrame) -> DataFrame:
 
 
 def lemmatize(docs: DataFrame, word_lists: DataFrame, text: str = "text") -> DataFrame:
-    lemmas = literal_map(lemma_table(word_lists), "word", "lemma", "string")
+    columns = docs.columns
+    docs, lemmas = look_up(docs, space_tokens(F.col(text)), lemma_table(word_lists), "word", "lemma", "string")
     lemmatized = F.transform(space_tokens(F.col(text)),
                              lambda t: F.coalesce(lemmas.get(t), t))
-    return docs.withColumn(text, F.array_join(lemmatized, " "))
+    return docs.withColumn(text, F.array_join(lemmatized, " ")).select(*columns)
 
 
 def lemmatize_reviews(longest: DataFrame, word_lists: DataFrame) -> DataFrame:
@@ -185,9 +189,9 @@ def prepare_corpus(reviews: DataFrame, word_lists: DataFrame,
 
 
 def review_sentiment(loaded: DataFrame, word_lists: DataFrame) -> DataFrame:
-    lex = lexicon_map(lexicon_from_word_lists(word_lists))
-    return loaded.select("asin", "reviewer_id", "label",
-                         sentiment_score(F.col("review_text"), lex).alias("sentiment"))
+    scored = with_sentiment(loaded.select("asin", "reviewer_id", "label", "review_text"), "review_text",
+                            lexicon_from_word_lists(word_lists))
+    return scored.drop("review_text")
 
 
 # ---------------------------------------------------------------------------

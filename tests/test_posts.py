@@ -86,12 +86,12 @@ def test_sentiment_negation(spark):
 
 
 def test_sentiment_join_path_agrees(spark, sf001):
-    from campanile.operators.sentiment import (lexicon_from_word_lists, lexicon_map, score_by_join,
-                                               sentiment_score)
+    from campanile.operators.sentiment import (lexicon_from_word_lists, lexicon_map, sentiment_score,
+                                               with_sentiment)
     wl = spark.read.parquet(f"{sf001}/word_lists.parquet")
     msgs = spark.read.parquet(f"{sf001}/post_messages.parquet").select("msg_offset", "text")
     lexicon = lexicon_from_word_lists(wl)
     a = {r.msg_offset: r.s for r in msgs.select("msg_offset", sentiment_score(F.col("text"), lexicon_map(lexicon)).alias("s")).collect()}
-    b = {r.msg_offset: r.sentiment for r in score_by_join(msgs, ["msg_offset"], "text", lexicon).collect()}
+    b = {r.msg_offset: r.sentiment for r in with_sentiment(msgs, "text", lexicon, max_entries=0).collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k]) for k in a)
