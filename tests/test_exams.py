@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from campanile.operators.compare import compare_tables
 from campanile.plans import exams, exams_sql
 from tests.oracle import check_against_sql
 
@@ -60,31 +61,57 @@ def _worked_tables(spark):
     return enrol, sessions, students, courses, degrees
 
 
-def test_worked_example(spark):
+@pytest.mark.parametrize("layout", ["star", "flat"])
+def test_worked_example(spark, layout):
     enrol, sessions, students, courses, degrees = _worked_tables(spark)
-    q1 = {tuple(r) for r in exams.enrolments_by_year(enrol, sessions).collect()}
+    records = exams.StarExams(enrol, sessions, courses, degrees, students)
+    if layout == "flat":
+        flat = exams.flat_enrolments(enrol, sessions, courses, degrees, students)
+        # The caller's own column names.
+        records = exams.FlatExams(flat.withColumnsRenamed({"degree_code": "programme", "grade": "mark"}),
+                                  {"degree_code": "programme", "grade": "mark"})
+    q1 = {tuple(r) for r in exams.enrolments_by_year(records).collect()}
     assert q1 == {("D1", "A", 2020, 4), ("D1", "B", 2020, 2), ("D2", "C", 2021, 1)}
     q2 = {(r.degree_code, r.course_code, r.sessions, round(r.pass_rate, 2), r.pass_rate_std)
-          for r in exams.hardest_courses(enrol, sessions, courses, degrees).collect()}
+          for r in exams.hardest_courses(records).collect()}
     assert q2 == {("D1", "B", 1, 50.0, 0.0), ("D1", "A", 2, 75.0, 35.36), ("D2", "C", 1, 0.0, 0.0)}
-    q3 = [tuple(r) for r in exams.session_overlap(sessions).collect()]
+    q3 = [tuple(r) for r in exams.session_overlap(records).collect()]
     assert [(d, n, o, float(c)) for d, n, o, c in q3] == [("D1", 2, 1, 50.0)]
     q4 = {(r.course_code, r.type, r.passed, r.participants, float(r.mean_grade))
-          for r in exams.grade_extremes(enrol, sessions, courses).collect()}
+          for r in exams.grade_extremes(records).collect()}
     assert q4 == {("B", t, 1, 2, 10.0) for t in ("Hardest", "Easiest")} | \
                  {("A", t, 2, 3, 18.0) for t in ("Hardest", "Easiest")}
-    q5 = [tuple(r) for r in exams.student_pace(enrol, sessions, students).collect()]
+    q5 = [tuple(r) for r in exams.student_pace(records).collect()]
     assert len(q5) == 1 and q5[0][0] == 1 and q5[0][5] == 25 and q5[0][6] == 2 and q5[0][8] == 1.0
     q6 = {(r.course_code, r.students, r.attempts, r.mean_attempts)
-          for r in exams.most_retried_courses(enrol, sessions, courses).collect()}
+          for r in exams.most_retried_courses(records).collect()}
     assert q6 == {("A", 2, 3, 1.5), ("B", 2, 2, 1.0)}
     q6b = {(r.course_code, r.students, r.attempts, r.mean_attempts)
-           for r in exams.most_retried_courses(enrol, sessions, courses, offset=1).collect()}
+           for r in exams.most_retried_courses(records, offset=1).collect()}
     assert q6b == {("A", 3, 6, 2.0), ("B", 2, 4, 2.0)}
-    q7 = {tuple(r) for r in exams.foreign_students(enrol, sessions, students).collect()}
+    q7 = {tuple(r) for r in exams.foreign_students(records).collect()}
     assert q7 == {("D1", "FRANCIA", 1), ("D2", "SPAGNA", 1)}
 
 
+def test_comparison_shows_each_difference(spark):
+    schema = "k string, n int, x double, t string"
+    left = spark.createDataFrame([("a", 1, 0.1, "s"), (None, None, None, None), ("c", 1, 5.0, "s"), ("d", 1, 1.0, "s"), ("e", 1, 1.0, "")], schema)
+    right = spark.createDataFrame([("a", 1, 0.1 + 1e-17, "s"), (None, None, None, None), ("c", 1, 5.001, "s"), ("d", 2, 1.0, "s"), ("f", 1, 1.0, "")], schema)
+    assert tuple(compare_tables(left, right, ["k"]).first()) == (5, 5, 2)
+    assert tuple(compare_tables(left, right, ["k"], tolerance=0.01).first()) == (5, 5, 3)
+    assert tuple(compare_tables(left.limit(0), right, ["k", "n"]).first()) == (0, 5, 0)
+
+
+def test_both_layouts_give_the_same_reports(spark, data_root, tmp_path):
+    found = {r.report: r for r in exams.run_exam_layout_check(spark, f"{data_root}/odd", str(tmp_path)).collect()}
+    assert set(found) == {report.__name__ for report in exams.REPORTS}
+    for name, r in found.items():
+        assert r.matching_rows <= min(r.flat_rows, r.star_rows)
+        # Only this report counts sessions without enrolments, which the flat table lacks.
+        assert name == "session_overlap" or r.flat_rows == r.star_rows == r.matching_rows > 0, r
+        assert spark.read.parquet(str(tmp_path / "reports" / name)).count() == r.flat_rows
+
+
 def test_top_k_ties_break_by_code(spark):
     df = spark.createDataFrame([("D", c, 1.0) for c in "edcba"], "degree_code string, course_code string, v double")
     got = [r.course_code for r in exams.top_k_per_group(df, ["degree_code"], [F.col("v"), F.col("course_code")], 3)
