@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from campanile.functions.dates import shift_hours, to_event_time, utc_wall_clock
 from campanile.functions.numeric import row_median
 from campanile.functions.text import capitalize, lower_strip, strip_emoji, title_case
+from campanile.operators.lookup import look_up
 from campanile.operators.sentiment import lexicon_from_word_lists, with_sentiment
 from campanile.sources.tables import materialize, read_table
 from campanile.session import scratch_path
@@ -110,30 +111,49 @@ def stored_posts(messages: DataFrame, offset_hours: int = OFFSET_HOURS,
 # Tracking
 # ---------------------------------------------------------------------------
 
-def keyword_pattern(keywords: list[str]) -> str:
-    """Case-insensitive whole-word match of any keyword or phrase."""
-    alternatives = "|".join(r"\Q" + k.replace(r"\E", r"\E\\E\Q") + r"\E"
-                            for k in sorted(set(keywords), key=lambda k: (-len(k), k)))
-    return r"(?iu)(?<![\p{L}\p{N}])(?:" + alternatives + r")(?![\p{L}\p{N}])"
+TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]"
 
 
-def track_keywords(word_lists: DataFrame, max_keywords: int = 10_000) -> list[str]:
-    """The tracked keywords; a bounded list, checked before it reaches the driver."""
-    rows = (word_lists.filter(F.col("list_name") == "track_keyword").select("word").distinct()
-            .limit(max_keywords + 1).collect())
-    if len(rows) > max_keywords:
-        raise ValueError(f"more than {max_keywords} tracked keywords")
-    return [r[0] for r in rows]
+def _tokens(text: Column) -> Column:
+    """Runs of letters and digits, and every other character by itself, without regard to case."""
+    folded = F.lower(F.upper(F.lower(F.translate(text, "\u0130", "i"))))
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(TOKEN_PATTERN), 0))
 
 
-def stream_track(messages: DataFrame, keywords: list[str],
+def _holds_phrase(text: Column, phrase: Column) -> Column:
+    """Whether the phrase is in the text, ignoring case and not inside a longer word."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.rlike(text, F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), quoted, F.lit(r")(?![\p{L}\p{N}])")))
+
+
+def track_keywords(word_lists: DataFrame) -> DataFrame:
+    """The tracked keywords, as a column ``word``."""
+    return word_lists.filter(F.col("list_name") == "track_keyword").select("word").distinct()
+
+
+def track(messages: DataFrame, keywords: DataFrame | list[str], languages: tuple[str, ...] = ("it",)) -> DataFrame:
+    """Messages (or statuses) in a tracked language whose text holds a keyword as a whole word.
+
+    Keywords (a column ``word``, or a list) are filed under their longest word, which the text
+    must hold too; only the phrases filed under its words are compared with a text. So any number
+    of keywords can be tracked, on a stream up to the size that a plan can carry (``look_up``).
+    """
+    columns = messages.columns
+    if isinstance(keywords, list):
+        keywords = messages.sparkSession.createDataFrame([(k,) for k in keywords], "word string")
+    longest = F.array_max(F.transform(_tokens(F.col("word")), lambda t: F.struct(F.length(t).alias("n"), t.alias("t"))))["t"]
+    index = (keywords.where("word <> ''").select(longest.alias("start"), "word")
+             .groupBy("start").agg(F.collect_set("word").alias("phrases")))
+    tracked, filed = look_up(messages.filter(F.col("lang").isin(*languages)), _tokens(F.col("text")),
+                             index, "start", "phrases", "array<string>")
+    found = F.exists(_tokens(F.col("text")), lambda t: F.exists(
+        F.coalesce(filed.get(t), F.array().cast("array<string>")), lambda phrase: _holds_phrase(F.col("text"), phrase)))
+    return tracked.filter(found).select(*columns)
+
+
+def stream_track(messages: DataFrame, keywords: DataFrame | list[str],
                  languages: tuple[str, ...] = ("it",)) -> DataFrame:
-    """Messages in a tracked language whose text holds a keyword as a whole word."""
-    if not keywords:
-        return messages.limit(0).select("msg_offset", "user_id", "text", "lang", "programme")
-    match = F.col("text").rlike(keyword_pattern(keywords))
-    return (messages.filter(F.col("lang").isin(*languages) & F.coalesce(match, F.lit(False)))
-            .select("msg_offset", "user_id", "text", "lang", "programme"))
+    return track(messages.select("msg_offset", "user_id", "text", "lang", "programme"), keywords, languages)
 
 
 # ---------------------------------------------------------------------------
@@ -297,21 +317,47 @@ def duplicate_ids_to_delete(messages: DataFrame) -> DataFrame:
                          .alias("msg_offset"))
 
 
+def post_deletions(store: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Every post that a clean-up of the store deletes, with the reason.
+
+    ``store`` holds localised messages. First the repeats of a (user_id, text) pair go: reason
+    'repeat', and kept names the copy with the lowest msg_offset. Of the others, those created at
+    or before the cutoff go: reason 'old'.
+    """
+    firsts = store.groupBy("user_id", "text").agg(F.min("msg_offset").alias("kept"))
+    same = [firsts[c].eqNullSafe(store[c]) for c in ("user_id", "text")]
+    repeated = F.col("msg_offset") > F.col("kept")
+    old = F.col("created_local") <= F.lit(cutoff).cast("timestamp_ntz")
+    return (store.join(firsts, same)
+            .select("msg_offset", F.when(repeated, "repeat").when(old, "old").alias("reason"),
+                    F.when(repeated, F.col("kept")).alias("kept"))
+            .where("reason is not null"))
+
+
+def run_post_deletions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the deletions, and the store without the deleted posts; return the deletions."""
+    root = out or scratch_path(spark, "post_store")
+    store = localize(_messages(spark, base)).where("error is null")
+    deleted = materialize(post_deletions(store), f"{root}/deleted")
+    materialize(delete_by_ids(store, deleted, "msg_offset"), f"{root}/posts")
+    return deleted
+
+
 def pluck(items: str, field: str) -> Column:
     """One field of every record of a list; an absent list gives an empty list."""
     return F.coalesce(F.transform(F.col(items), lambda r: r[field]), F.array())
 
 
-def flatten_status(statuses: DataFrame, programme: str | Column) -> DataFrame:
+def flatten_status(statuses: DataFrame, programme: str | Column, *keep: str) -> DataFrame:
     """Project raw nested statuses to the flat topic message and tag the programme that the
-    capture ran for (a name, or a column that holds it).
+    capture ran for (a name, or a column that holds it). Columns named in ``keep`` come first.
 
     Expects ``created_at`` (text, or a timestamp), ``text``, ``lang``, ``user`` (id, name,
     followers_count, friends_count, location) and ``entities`` (hashtags[].text,
     user_mentions[].id/name).
     """
     return statuses.select(
-        F.col("user.id").cast("long").alias("user_id"),
+        *keep, F.col("user.id").cast("long").alias("user_id"),
         F.col("user.name").alias("username"),
         F.col("created_at").cast("string").alias("created_at"),
         F.col("user.followers_count").cast("long").alias("followers"),

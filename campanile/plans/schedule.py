@@ -69,21 +69,37 @@ def programme_schedule(pages: DataFrame, day: dt.date = DAY, programme: str = PR
                        italian_weekday(F.col("_e.start")).alias("weekday"))
 
 
-def weekly_schedule(pages: DataFrame, programmes: list[str]) -> DataFrame:
-    """Every airing of the listed programmes (capitalised titles compared) on any page."""
-    keys = [p[:1].upper() + p[1:].lower() for p in programmes]
-    return (listing_entries(pages).filter(capitalize(F.col("title")).isin(*keys))
+def weekly_schedule(pages: DataFrame, programmes: DataFrame) -> DataFrame:
+    """Every airing of the listed programmes (a column ``programme``; capitalised titles are
+    compared) on any page."""
+    keys = programmes.select(capitalize(F.col("programme")).alias("_key")).distinct()
+    return (listing_entries(pages).withColumn("_key", capitalize(F.col("title"))).join(keys, "_key", "left_semi")
             .select("page_id", "listing_date", "channel", F.col("title").alias("programme"),
                     "type", "start", "end", "minutes"))
 
 
-def captured_programmes(word_lists: DataFrame, max_items: int = 10_000) -> list[str]:
-    """Programme names of the tracked keywords (a bounded list)."""
-    rows = (word_lists.filter((F.col("list_name") == "track_keyword") & F.col("value").isNotNull())
-            .select("value").distinct().limit(max_items + 1).collect())
-    if len(rows) > max_items:
-        raise ValueError(f"more than {max_items} captured programmes")
-    return [r[0] for r in rows]
+def captured_programmes(word_lists: DataFrame) -> DataFrame:
+    """Programme names of the tracked keywords."""
+    return (word_lists.filter((F.col("list_name") == "track_keyword") & F.col("value").isNotNull())
+            .select(F.col("value").alias("programme")).distinct())
+
+
+def first_starts(schedule: DataFrame) -> DataFrame:
+    """``(_key, first_start)``: the earliest known start of each programme of a schedule."""
+    return (schedule.where("start is not null").groupBy(capitalize(F.col("programme")).alias("_key"))
+            .agg(F.min("start").alias("first_start")))
+
+
+def captured(statuses: DataFrame, created_local: F.Column, starts: DataFrame,
+             lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+    """Statuses of a programme from ``lead_minutes`` before its first start on; there is no end.
+
+    A status without a readable time passes, and one of a programme without a start does not.
+    ``starts`` has a row per programme, so this also works on a stream.
+    """
+    begin = add_minutes(F.col("first_start"), F.lit(-lead_minutes))
+    return (statuses.withColumn("_key", capitalize(F.col("programme"))).join(starts, "_key")
+            .where(created_local.isNull() | (created_local >= begin)).select(*statuses.columns))
 
 
 def capture_gate(messages: DataFrame, schedule: DataFrame, offset_hours: int = OFFSET_HOURS,

@@ -10,25 +10,31 @@ nor loses posts; the file sinks commit each micro-batch exactly once.
 The column logic is the batch logic of ``campanile.plans.posts``; only the repeat
 filter differs, because Spark's own ``dropDuplicates`` keeps an arbitrary row of a
 micro-batch while this job must keep the lowest topic position.
+
+The whole capture (``capture_posts``) puts a producer in front: raw statuses are filtered by
+keyword, language and airtime, flattened and published as JSON lines to a topic, which the
+ingestion reads from its start. Each half has its own checkpoint and can stop and restart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from campanile.functions.dates import shift_hours, to_event_time, utc_wall_clock
 from campanile.plans.posts import (CUTOFF, OFFSET_HOURS, POST_COLUMNS, flatten_status, localize, purge_through,
-                                   stream_track, track_keywords)
+                                   stream_track, track, track_keywords)
+from campanile.plans.schedule import captured, captured_programmes, first_starts, weekly_schedule
 from campanile.session import scratch_path
 from campanile.sources.tables import read_table, table_path
 
-SEEN_STATE = StructType([StructField("seen", BooleanType())])
+#: The fields of a message in a JSON topic.
+TOPIC_SCHEMA = ("msg_offset bigint, user_id bigint, username string, created_at string, followers bigint, "
+                "friends bigint, location string, text string, hashtags array<string>, "
+                "user_mentions_id array<bigint>, user_mentions_name array<string>, programme string")
 
 
 def read_topic_files(spark: SparkSession, folder: str, schema: StructType | str,
@@ -55,46 +61,54 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
         "m.*").withColumn("msg_offset", F.coalesce(F.col("msg_offset"), F.col("_offset")))
 
 
+def decode_lines(lines: DataFrame, schema: str = TOPIC_SCHEMA) -> DataFrame:
+    """Decode JSON text (a column ``value``) and keep the text of broken lines in ``broken``.
+
+    A line that is no whole JSON object has no values at all, not even those before the break.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"}
+    decoded = lines.select("value", F.from_json("value", f"{schema}, broken string", options).alias("m"))
+    broken = F.when(F.col("m").isNull() | F.col("m.broken").isNotNull(), F.col("value"))
+    names = [f.name for f in decoded.schema["m"].dataType.fields if f.name != "broken"]
+    return decoded.select(*(F.when(broken.isNull(), F.col("m")[n]).alias(n) for n in names), broken.alias("broken"))
+
+
+def read_json_topic(spark: SparkSession, folder: str, schema: str = TOPIC_SCHEMA,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic folder of JSON lines, oldest file first, as a stream; see ``decode_lines``."""
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return decode_lines(reader.text(folder).select("value"), schema)
+
+
 def first_per_key(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Pass only the first row (lowest ``order``) of every key ever seen.
 
-    One state flag per key is kept in the checkpointed state store; it never expires,
-    so a key seen in an early micro-batch is suppressed in every later one. Within a
-    micro-batch the rows of a key arrive as Arrow batches and only the running minimum
-    row is held, so a key repeated very often (an automated account) costs constant
-    memory; the micro-batch size bounds how many of its rows one task receives.
+    This is a streaming aggregation, to be written with ``append_batches``. Rows of a key are
+    combined before they are shuffled, so a key that fills most of a micro-batch costs a row per
+    input partition. Its state, one row per key, is kept by Spark and never expires, so a key seen
+    in an early micro-batch is suppressed in every later one: a key is new as long as the earliest
+    and the latest micro-batch that it appeared in are the same. Spark logs the time of a
+    micro-batch before running it, so a repeated run gives the same rows.
+    """
+    others = [c for c in stream.columns if c not in keys]
+    firsts = (stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
+              .agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"),
+                   F.min("_batch").alias("_first"), F.max("_batch").alias("_last")))
+    return firsts.where("_first = _last").select(
+        *(F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in stream.columns))
+
+
+def first_within(stream: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
+    """Drop repeats of a key that come within ``delay`` (such as ``"2 hours"``) of its first row.
 
-    Only the keys, ``order`` and one JSON text holding the other columns cross into
-    Python, and the columns are rebuilt from it on the JVM side afterwards. The other
-    columns must survive ``to_json``/``from_json`` exactly (strings, numbers, arrays,
-    structs; not sub-millisecond timestamps).
+    State is removed once the watermark, the latest event time less ``delay``, has passed it, so its
+    size follows the traffic of that period and not the age of the stream. Which copy of a micro-batch
+    stays is not fixed, and rows without an event time are dropped.
     """
-    payload_cols = [c for c in stream.columns if c not in keys and c != order]
-    payload_schema = stream.select(*payload_cols).schema
-    packed = stream.select(*keys, order, F.to_json(F.struct(*payload_cols)).alias("_payload"))
-    schema = packed.schema
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            row = batch if len(batch) == 1 else batch.loc[[batch[order].idxmin()]]
-            if best is None or row[order].iloc[0] < best[order].iloc[0]:
-                best = row
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    first = packed.groupBy(*keys).applyInPandasWithState(
-        keep_first, schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    unpacked = first.select(*keys, order, F.from_json("_payload", payload_schema).alias("_p"))
-    return unpacked.select(*[F.col(c) if c in keys or c == order else F.col(f"_p.{c}")
-                             for c in stream.columns])
+    return (stream.where(F.col(event_time).isNotNull()).withWatermark(event_time, delay)
+            .dropDuplicatesWithinWatermark(keys))
 
 
 def post_stream(messages: DataFrame, offset_hours: int = OFFSET_HOURS,
@@ -124,12 +138,26 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, available_now: boo
     return writer.start()
 
 
+def append_batches(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append what an aggregation passes in each micro-batch to a Parquet table.
+
+    Every micro-batch has a folder of its own (partition column ``batch``), which it replaces when it
+    runs again after a failure, so rows are neither lost nor repeated.
+    """
+    def write(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def ingest_posts(messages: DataFrame, post_table: str, rejects_table: str, checkpoint_root: str,
                  available_now: bool = True, offset_hours: int = OFFSET_HOURS,
                  cutoff: dt.datetime = CUTOFF) -> list[StreamingQuery]:
     """Start the post and reject sinks of one topic stream."""
     return [
-        append_parquet(post_stream(messages, offset_hours, cutoff), post_table,
+        append_batches(post_stream(messages, offset_hours, cutoff), post_table,
                        f"{checkpoint_root}/posts", available_now),
         append_parquet(reject_stream(messages), rejects_table, f"{checkpoint_root}/rejects",
                        available_now),
@@ -159,7 +187,7 @@ def publish(messages: DataFrame, path: str, checkpoint: str, kafka_servers: str
 
 
 RAW_STATUS_SCHEMA = (
-    "created_at string, text string, lang string, programme string, "
+    "msg_offset bigint, created_at string, text string, lang string, programme string, "
     "user struct<id: bigint, name: string, followers_count: bigint, friends_count: bigint, location: string>, "
     "entities struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<id: bigint, name: string>>>")
 
@@ -170,6 +198,57 @@ def status_stream(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_status(statuses, F.col("programme"))
 
 
+def captured_messages(statuses: DataFrame, keywords: DataFrame, starts: DataFrame,
+                      offset_hours: int = OFFSET_HOURS) -> DataFrame:
+    """The flat messages of those raw statuses that the capture lets through.
+
+    A status needs a tracked keyword and language, and must not come before the capture of its
+    programme began (``starts``, see ``first_starts``).
+    """
+    created_local = shift_hours(utc_wall_clock(to_event_time(F.col("created_at"))), offset_hours)
+    passed = captured(track(statuses, keywords), created_local, starts)
+    return flatten_status(passed, F.col("programme"), "msg_offset").drop("lang")
+
+
+def publish_captured(spark: SparkSession, statuses: str, topic: str, checkpoint: str, keywords: DataFrame,
+                     starts: DataFrame, available_now: bool = True) -> StreamingQuery:
+    """First half of the capture: raw statuses (a folder of JSON lines) to a JSON topic."""
+    stream = spark.readStream.schema(RAW_STATUS_SCHEMA).json(statuses)
+    return publish(captured_messages(stream, keywords, starts), topic, checkpoint, available_now=available_now)
+
+
+def store_topic(spark: SparkSession, topic: str, root: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Second half: a JSON topic, from its start, to ``posts``, ``rejects`` and ``broken`` under ``root``."""
+    lines = read_json_topic(spark, topic)
+    messages = lines.where("broken is null").drop("broken")
+    return [*ingest_posts(messages, f"{root}/posts", f"{root}/rejects", f"{root}/checkpoints", available_now),
+            append_parquet(lines.where("broken is not null").select("broken"), f"{root}/broken",
+                           f"{root}/checkpoints/broken", available_now)]
+
+
+def capture_posts(spark: SparkSession, statuses: str, pages: DataFrame, word_lists: DataFrame, root: str) -> DataFrame:
+    """Run both halves to the end of what the status folder holds now and return the post table.
+
+    Run it again with the same ``root`` after more statuses arrived, or after a failure of either half.
+    """
+    starts = first_starts(weekly_schedule(pages, captured_programmes(word_lists)))
+    _await([publish_captured(spark, statuses, f"{root}/topic", f"{root}/checkpoints/topic", track_keywords(word_lists), starts)])
+    _await(store_topic(spark, f"{root}/topic", root))
+    return spark.read.parquet(f"{root}/posts").select(*POST_COLUMNS)
+
+
+def load_topic_archive(spark: SparkSession, topic: str, root: str) -> DataFrame:
+    """Read a saved JSON topic as a stream into ``messages`` under ``root`` and return that table.
+
+    Broken lines go to ``broken`` with their text and stop nothing.
+    """
+    lines = read_json_topic(spark, topic)
+    messages = lines.where("broken is null").drop("broken")
+    _await([append_parquet(messages, f"{root}/messages", f"{root}/checkpoints/messages"),
+            append_parquet(lines.where("broken is not null").select("broken"), f"{root}/broken", f"{root}/checkpoints/broken")])
+    return spark.read.schema(messages.schema).parquet(f"{root}/messages")
+
+
 def _await(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -198,7 +277,7 @@ def run_ingest_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stream_dedup_posts(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stream_dedup")
-    _await([append_parquet(dedup_stream(_topic(spark, base)), f"{root}/out", f"{root}/checkpoint")])
+    _await([append_batches(dedup_stream(_topic(spark, base)), f"{root}/out", f"{root}/checkpoint")])
     return spark.read.parquet(f"{root}/out").select("msg_offset", "user_id", "text", "created_at",
                                                     "programme")
 

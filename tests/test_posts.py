@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,53 @@ def test_whole_word_tracking(spark):
     assert got == [1]
 
 
+@pytest.mark.parametrize("limit", [0, None])
+def test_phrase_index_equals_a_pattern(spark, monkeypatch, limit):
+    from campanile.operators import lookup
+    if limit is not None:
+        monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", limit)
+    # Made-up keywords and texts, with marks, other alphabets and letters that differ only by case.
+    keywords = ["salotto verde", "c++", "#quiz", "++", "🙂", "straße", "İstanbul", r"a\Eb", "il", "kelvin", "ß", "3.5", " x"]
+    parts = ["Salotto", "salotto", " ", " ", "VERDE", "verdi", "c", "C", "+", "+", "#", "quiz", "QUIZ", "🙂", "Straße", "STRAẞE", "istanbul",
+             "İSTANBUL", r"a\Eb", "il", "IL", "\u212aelvin", "ß", "ẞ", "3.5", "13.5", ".", "x", "é", "\n", "\u0307"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(3000)] + ["salotto verde"]
+    df = spark.createDataFrame([(i, 1, t, "it", "p") for i, t in enumerate(texts)],
+                               "msg_offset bigint, user_id bigint, text string, lang string, programme string")
+    quoted = "|".join(r"\Q" + k.replace(r"\E", r"\E\\E\Q") + r"\E" for k in keywords)
+    expected = df.where(F.col("text").rlike(r"(?iu)(?<![\p{L}\p{N}])(?:" + quoted + r")(?![\p{L}\p{N}])"))
+    got = posts.stream_track(df, keywords)
+    assert expected.count() > 500
+    assert [(r.text) for r in expected.exceptAll(got).collect()] == [] and got.exceptAll(expected).count() == 0
+
+
+def test_fifty_thousand_keywords(spark):
+    keywords = spark.range(50_000).select(F.concat(F.lit("il programma "), "id").alias("word"))
+    df = spark.createDataFrame([(1, 1, "ecco Il Programma 49999!", "it", "p"), (2, 1, "il programma 50000", "it", "p")],
+                               "msg_offset bigint, user_id bigint, text string, lang string, programme string")
+    assert [r.msg_offset for r in posts.stream_track(df, keywords).collect()] == [1]
+
+
+def test_deletions_account_for_every_message(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    deleted = posts.run_post_deletions(spark, folder, str(tmp_path))
+    parts = [deleted.select("msg_offset"), posts.run_post_rejects(spark, folder).select("msg_offset"),
+             posts.run_stored_posts(spark, folder).select(F.col("post_id").alias("msg_offset"))]
+    messages = spark.read.parquet(f"{folder}/post_messages.parquet").select("msg_offset")
+    assert parts[0].union(parts[1]).union(parts[2]).exceptAll(messages).count() == 0
+    assert sum(p.count() for p in parts) == messages.count() and {r.reason for r in deleted.collect()} == {"repeat", "old"}
+    assert spark.read.parquet(str(tmp_path / "posts")).count() == parts[2].count()
+
+
+def test_deletion_reasons(spark):
+    day = lambda d: dt.datetime(2024, 2, d)
+    # Made-up posts: a repeat of an old post is a repeat, and the old one goes too.
+    store = spark.createDataFrame([(1, 1, "a", day(9)), (2, 1, "a", day(9)), (3, 1, "A", day(11)), (4, 2, "a", day(10)), (5, 1, "A", day(12))],
+                                  "msg_offset bigint, user_id bigint, text string, created_local timestamp_ntz")
+    assert sorted(tuple(r) for r in posts.post_deletions(store).collect()) == [
+        (1, "old", None), (2, "repeat", 1), (4, "old", None), (5, "repeat", 3)]
+
+
 def test_sentiment_negation(spark):
     from campanile.operators.sentiment import lexicon_map, sentiment_score
     lex = lexicon_map(spark.createDataFrame([("good", 2.0)], "word string, score double"))

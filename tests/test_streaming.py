@@ -55,7 +55,7 @@ def test_repeat_in_later_batch_is_dropped(spark, tmp_path):
     _write_topic_part(spark.createDataFrame([(9, 1, "hi", "x", "p"), (10, 3, "yo", "x", "p")], schema), topic, "part1")
     stream = ingest.read_topic_files(spark, topic, schema, max_files_per_trigger=1, file_glob="part*.parquet")
     out = str(tmp_path / "out")
-    ingest._await([ingest.append_parquet(ingest.dedup_stream(stream), out, str(tmp_path / "ckpt"))])
+    ingest._await([ingest.append_batches(ingest.dedup_stream(stream), out, str(tmp_path / "ckpt"))])
     assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [3, 4, 10]
 
 
@@ -96,3 +96,87 @@ def test_topic_is_one_file_or_a_folder_of_files(spark, data_root, tmp_path):
     for job in (run_stream_dedup_posts, run_stream_publish):
         one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (base, str(tmp_path)))
         assert one and one == many
+
+
+def _commit_files(checkpoint):
+    return sorted((f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()), key=int)
+
+
+def test_a_batch_that_runs_twice_changes_nothing(spark, tmp_path):
+    schema = "msg_offset bigint, user_id bigint, text string, created_at string, programme string"
+    topic, out, ckpt = (str(tmp_path / name) for name in ("topic", "out", "ckpt"))
+    os.makedirs(topic)
+    # Made-up messages; one pair fills most of both files.
+    hot = [(k, 1, "hi", "x", "p") for k in range(2, 3000)]
+    _write_topic_part(spark.createDataFrame([*hot, (1, 2, "yo", "x", "p")], schema), topic, "part0")
+    _write_topic_part(spark.createDataFrame([(o + 5000, *rest) for o, *rest in hot] + [(4000, 3, None, None, "p")], schema), topic, "part1")
+
+    def run():
+        stream = ingest.read_topic_files(spark, topic, schema, max_files_per_trigger=1, file_glob="part*.parquet")
+        ingest._await([ingest.append_batches(ingest.dedup_stream(stream), out, ckpt)])
+        return sorted(r.msg_offset for r in spark.read.parquet(out).collect())
+
+    assert run() == [1, 2, 4000]
+    # Forget that the last batch was committed, as after a crash between writing and committing.
+    last = _commit_files(ckpt)[-1]
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    assert run() == [1, 2, 4000]
+
+
+def test_repeats_within_a_time_limit(spark, tmp_path):
+    topic, out, ckpt = (str(tmp_path / name) for name in ("topic", "out", "ckpt"))
+    os.makedirs(topic)
+    # Made-up posts: hour of the day, author.
+    for name, rows in (("part0", [(1, "a"), (1, "b")]), ("part1", [(2, "a"), (9, "c")]), ("part2", [(10, "d")]), ("part3", [(11, "a")])):
+        _write_topic_part(spark.createDataFrame([(f"2024-02-05 {h:02}:00:00", u) for h, u in rows], "at string, author string")
+                          .select(F.col("at").cast("timestamp"), "author"), topic, name)
+    stream = ingest.read_topic_files(spark, topic, "at timestamp, author string", max_files_per_trigger=1, file_glob="part*.parquet")
+    query = ingest.append_parquet(ingest.first_within(stream, ["author"], "at", "3 hours"), out, ckpt)
+    ingest._await([query])
+    got = sorted((r.at.hour, r.author) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "a"), (1, "b"), (9, "c"), (10, "d"), (11, "a")]  # the repeat at 2 is gone, the one at 11 is new
+    assert sum(p["stateOperators"][0]["numRowsRemoved"] for p in query.recentProgress if p["stateOperators"]) >= 2
+
+
+def test_broken_topic_lines_are_set_aside(spark, tmp_path):
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    # Made-up lines: a whole one, one cut off inside the text, an empty object, and no JSON at all.
+    whole = '{"msg_offset":9007199254740993,"text":" a\\n\\"b\\" é ","hashtags":["x",null,"x"],"location":null}'
+    (topic / "a.json").write_text(whole + "\n" + '{"msg_offset":5,"user_id":7,"text":"hal' + "\n", encoding="utf-8")
+    (topic / "b.json").write_text("{}\nnonsense\n", encoding="utf-8")
+    rows = ingest.load_topic_archive(spark, str(topic), str(tmp_path / "out")).collect()
+    assert sorted((r.msg_offset, r.text, r.hashtags) for r in rows if r.msg_offset) == [(9007199254740993, ' a\n"b" é ', ["x", None, "x"])]
+    assert len(rows) == 2
+    assert sorted(r.broken for r in spark.read.parquet(str(tmp_path / "out" / "broken")).collect()) == [
+        "nonsense", '{"msg_offset":5,"user_id":7,"text":"hal']
+
+
+def test_capture_stops_and_restarts(spark, tmp_path):
+    import datetime as dt
+    import json
+    folder, root = tmp_path / "statuses", str(tmp_path / "job")
+    folder.mkdir()
+    page = "<span class=programma>Quiz Uno</span><span class=durata>Quiz (60')</span><div class=orario>20:00</div>"
+    pages = spark.createDataFrame([(1, dt.date(2024, 2, 12), "c", "u", page)],
+                                  "page_id bigint, listing_date date, channel string, url string, html string")
+    words = spark.createDataFrame([("track_keyword", "quiz uno", "quiz uno"), ("track_keyword", "altro", "Altro")],
+                                  "list_name string, word string, value string")
+
+    def status(offset, clock, text, user=1, lang="it", programme="QUIZ UNO"):
+        return json.dumps({"msg_offset": offset, "created_at": clock, "text": text, "lang": lang, "programme": programme,
+                           "user": {"id": user, "name": "n"}, "entities": {}})
+
+    # Made-up statuses. Capture begins at 19:45 local time, which is 18:45 UTC.
+    first = [status(1, "2024-02-12 18:44:59", "#Quiz Uno!"), status(2, "2024-02-12 18:45:00", "#Quiz Uno!"),
+             status(3, "2024-02-12 19:00:00", "#Quiz Uno!"), status(4, "no time", "quiz uno"),
+             status(5, "2024-02-12 19:00:00", "xquiz uno"), status(6, "2024-02-12 19:00:00", "quiz uno", lang="en"),
+             status(7, "2024-02-12 19:00:00", "altro", programme="Altro")]
+    (folder / "a.json").write_text("\n".join(first))
+    run = lambda: sorted(r.post_id for r in ingest.capture_posts(spark, str(folder), pages, words, root).collect())
+    assert run() == [2]
+    (folder / "b.json").write_text("\n".join([status(8, "2024-02-13 10:00:00", "#Quiz Uno!"), status(9, "2024-02-13 10:00:00", "QUIZ UNO", 2)]))
+    assert run() == [2, 9] and run() == [2, 9]
+    assert [r.msg_offset for r in spark.read.parquet(f"{root}/rejects").collect()] == [4]
