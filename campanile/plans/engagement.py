@@ -10,6 +10,7 @@ from campanile.operators.sentiment import lexicon_from_word_lists, with_sentimen
 from campanile.plans.posts import audience_slot_medians, listed_mentions, stored_posts
 from campanile.plans.schedule import LEAD_MINUTES, captured_programmes, weekly_schedule
 from campanile.session import scratch_path
+from campanile.sources.files import write_report
 from campanile.sources.tables import materialize, read_table
 
 
@@ -59,3 +60,30 @@ def run_airing_engagement(spark: SparkSession, base: str, out: str | None = None
     mentions = listed_mentions(stored_posts(read_table(spark, base, "post_messages")), words)
     report = airing_engagement(schedule, read_table(spark, base, "audience"), mentions, words)
     return materialize(report, out or scratch_path(spark, "airing_engagement"))
+
+
+def _correlation(value: str) -> F.Column:
+    """Pearson correlation with ``posts`` over finite values; NULL where either does not vary."""
+    finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    x, y = F.when(finite, F.col("posts").cast("double")), F.when(finite, F.col(value))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # Not F.corr, which fails on a group without variance.
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def audience_post_correlation(airings: DataFrame) -> DataFrame:
+    """How closely the posts on an airing go with its share and rating, per programme and over 'all'."""
+    figures = [F.count(F.lit(1)).alias("airings"), _correlation("median_shr").alias("shr_correlation"),
+               _correlation("median_amr").alias("amr_correlation")]
+    return airings.groupBy("programme").agg(*figures).unionByName(
+        airings.agg(*figures).select(F.lit("all").alias("programme"), "airings", "shr_correlation", "amr_correlation"))
+
+
+def run_audience_post_correlation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Export the airings and the correlations as CSV reports and return the correlations."""
+    root = out or scratch_path(spark, "audience_reports")
+    airings = run_airing_engagement(spark, base, f"{root}/airings")
+    result = materialize(audience_post_correlation(airings), f"{root}/correlations")
+    write_report(airings, f"{root}/airings_csv", "csv")
+    write_report(result, f"{root}/correlations_csv", "csv")
+    return result
