@@ -111,13 +111,11 @@ def stored_posts(messages: DataFrame, offset_hours: int = OFFSET_HOURS,
 # Tracking
 # ---------------------------------------------------------------------------
 
-TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]"
-
-
-def _tokens(text: Column) -> Column:
-    """Runs of letters and digits, and every other character by itself, without regard to case."""
-    folded = F.lower(F.upper(F.lower(F.translate(text, "\u0130", "i"))))
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(TOKEN_PATTERN), 0))
+def _words(text: Column) -> Column:
+    """Runs of letters and digits without regard to case, and an empty one."""
+    # Letters whose other forms the pattern takes for the same: dotted I, final sigma, long s, micro sign.
+    folded = F.translate(F.lower(F.translate(text, "\u0130", "i")), "\u03c2\u017f\u00b5", "\u03c3s\u03bc")
+    return F.array_append(F.split(folded, r"[^\p{L}\p{N}]+"), F.lit(""))
 
 
 def _holds_phrase(text: Column, phrase: Column) -> Column:
@@ -137,16 +135,17 @@ def track(messages: DataFrame, keywords: DataFrame | list[str], languages: tuple
     Keywords (a column ``word``, or a list) are filed under their longest word, which the text
     must hold too; only the phrases filed under its words are compared with a text. So any number
     of keywords can be tracked, on a stream up to the size that a plan can carry (``look_up``).
+    Keywords without a letter or digit, such as single emoji, are compared with every text.
     """
     columns = messages.columns
     if isinstance(keywords, list):
         keywords = messages.sparkSession.createDataFrame([(k,) for k in keywords], "word string")
-    longest = F.array_max(F.transform(_tokens(F.col("word")), lambda t: F.struct(F.length(t).alias("n"), t.alias("t"))))["t"]
+    longest = F.array_max(F.transform(_words(F.col("word")), lambda t: F.struct(F.length(t).alias("n"), t.alias("t"))))["t"]
     index = (keywords.where("word <> ''").select(longest.alias("start"), "word")
              .groupBy("start").agg(F.collect_set("word").alias("phrases")))
-    tracked, filed = look_up(messages.filter(F.col("lang").isin(*languages)), _tokens(F.col("text")),
+    tracked, filed = look_up(messages.filter(F.col("lang").isin(*languages)), _words(F.col("text")),
                              index, "start", "phrases", "array<string>")
-    found = F.exists(_tokens(F.col("text")), lambda t: F.exists(
+    found = F.exists(_words(F.col("text")), lambda t: F.exists(
         F.coalesce(filed.get(t), F.array().cast("array<string>")), lambda phrase: _holds_phrase(F.col("text"), phrase)))
     return tracked.filter(found).select(*columns)
 

@@ -81,9 +81,9 @@ def test_phrase_index_equals_a_pattern(spark, monkeypatch, limit):
     if limit is not None:
         monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", limit)
     # Made-up keywords and texts, with marks, other alphabets and letters that differ only by case.
-    keywords = ["salotto verde", "c++", "#quiz", "++", "🙂", "straße", "İstanbul", r"a\Eb", "il", "kelvin", "ß", "3.5", " x"]
+    keywords = ["salotto verde", "c++", "#quiz", "++", "🙂", "straße", "İstanbul", r"a\Eb", "il", "kelvin", "οδοσ", "su", "ß", "3.5", " x"]
     parts = ["Salotto", "salotto", " ", " ", "VERDE", "verdi", "c", "C", "+", "+", "#", "quiz", "QUIZ", "🙂", "Straße", "STRAẞE", "istanbul",
-             "İSTANBUL", r"a\Eb", "il", "IL", "\u212aelvin", "ß", "ẞ", "3.5", "13.5", ".", "x", "é", "\n", "\u0307"]
+             "İSTANBUL", r"a\Eb", "il", "IL", "\u212aelvin", "ß", "ẞ", "3.5", "13.5", ".", "x", "é", "\n", "\u0307", "ΟΔΟΣ", "οδος", "\u017fu"]
     rng = random.Random(5)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(3000)] + ["salotto verde"]
     df = spark.createDataFrame([(i, 1, t, "it", "p") for i, t in enumerate(texts)],
