@@ -26,9 +26,14 @@ WORD, SIDE_WORD, SIDE_TAG = "word", "side word", "side tag"
 #: No tag costs more words than this, but for those that frame a whole article.
 DEAREST_TAG = -0.5
 FRAMES = {"article": -50.0, "/article": -50.0, "main": -50.0, "/main": -50.0}
+#: On a page with an article element (or else a main element), a word outside it counts this much.
+OUTSIDE_WORD = 0.2
 
 #: Elements whose content is not markup, or is never shown as text.
-RAW = "script style title noscript template iframe object textarea select svg math audio video canvas".split()
+RAW = "script style title noscript template iframe object textarea select svg audio video canvas annotation-xml annotation".split()
+#: Elements of formulas, whose text belongs to the line around it.
+FORMULA = set("""math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup
+    munder mover munderover mmultiscripts mprescripts mtable mtr mtd menclose mfenced maction""".split())
 #: Elements that hold something other than the article.
 SIDE = set("nav footer aside form menu dialog button".split())
 #: Those that may also be wrapped around a whole page.
@@ -48,9 +53,13 @@ BLOCKS = set("""address article blockquote body center dd details div dl dt fiel
     h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
+#: A quote opens a value only right after "=", and closes it only before the next attribute or the tag's end. A tag
+#: without an end stops before the next one, so no character is read more than a few times.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>]))?+)*+"""
+_END = r"(?:>|(?=<)|\Z)"
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|(?P<text>[^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<[!?][^<>]*+{_END}|<(?P<raw>{'|'.join(RAW)})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{_ATTRIBUTES}){_END}|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
@@ -146,7 +155,7 @@ def page_tokens(html: str) -> list[tuple[str, str]]:
     for place, m in enumerate(found):
         if m["text"]:
             tokens.append((SIDE_WORD if side else WORD, m["text"]))
-        elif m["tag"]:
+        elif m["tag"] and m["tag"].lower() not in FORMULA:
             tag = m["tag"].lower()
             if side:
                 depth += 0 if tag != side else -1 if m["end"] else 1
@@ -190,12 +199,20 @@ def _enclosing(tokens: list[tuple[str, str]], region: tuple[int, int]) -> tuple[
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The text of the highest-scoring region, up to the borders of the article or main element around it.
 
-    Unknown tags cost the most.
+    Unknown tags cost the most. Text that the page marks as its article wins over text outside it that is
+    up to a few times as long.
     """
     tokens = page_tokens(html)
-    best, region, total, start = 0.0, (0, 0), 0.0, 0
+    kinds = {kind for kind, _ in tokens}
+    marked = next((tag for tag in ("article", "main") if tag in kinds), None)
+    best, region, total, start, inside = 0.0, (0, 0), 0.0, 0, 0
     for k, (kind, text) in enumerate(tokens):
-        total += weights[kind] * (len(text.split()) if kind in (WORD, SIDE_WORD) else 1) if kind in weights else DEAREST_TAG
+        if marked and kind.strip("/") == marked:
+            inside = max(inside + (1 if kind == marked else -1), 0)
+        if kind in (WORD, SIDE_WORD):
+            total += weights[kind] * len(text.split()) * (OUTSIDE_WORD if marked and not inside else 1)
+        else:
+            total += weights.get(kind, DEAREST_TAG)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
@@ -235,11 +252,11 @@ def learn_weights(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> dict
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array([inside[k] for k in kinds], pa.int64()),
                                           pa.array([outside[k] for k in kinds], pa.int64())], ["kind", "inside", "outside"])
 
-    # At most max_pages ids; the counts are one row per tag name.
+    # At most max_pages ids; the counts are one row per tag name on those pages.
     counts = (pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
               .mapInArrow(count, "kind string, inside long, outside long").groupBy("kind")
               .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(1000).collect())
+              .collect())
     all_in, all_out = (sum(r[c] for r in counts) + len(counts) + 1 for c in ("inside", "outside"))
     odds = {r.kind: log((r.inside + 1) / all_in) - log((r.outside + 1) / all_out) for r in counts}
     word = max(odds.pop(WORD, 1.0), 1.0)
@@ -251,8 +268,9 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     """The main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
     White space within a block becomes one space, and blocks are joined by an empty line. A null
-    or empty page, or one without words outside its side elements, has an empty text. Repeated
-    rows are kept; other columns are ignored.
+    or empty page, or one without words outside its side elements, has an empty text. Of regions
+    with equal scores, the first is taken. Repeated rows are kept, other columns are ignored, and
+    an empty table gives an empty one. Pages are read whole, in time that grows with their length.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "html"):

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,28 @@ def test_main_text_keeps_a_short_list_at_the_end_of_an_article():
     assert main_text(page, FRAMES | {WORD: 1.0}) == "Some made-up words of text\n\nOne\n\nTwo"
 
 
+def test_main_text_of_loose_markup():
+    weights = FRAMES | {WORD: 1.0}
+    # Made-up pages.
+    words = lambda n, w: " ".join(f"{w}{i}" for i in range(n))
+    assert main_text(f"<article><p>{words(20, 'a')}</p></article><div>{words(30, 'b')}</div>", weights) == words(20, "a")
+    assert main_text(f"<div>{words(900, 'b')}</div><article>{words(20, 'a')}</article>", weights) == words(900, "b")
+    assert main_text("<article><p>One two</p><img alt=it's src=x><p>three four</p><p>it's five</p></article>", weights) == \
+        "One two\n\nthree four\n\nit's five"
+    assert main_text('<article><p title="x>text one</p><p>text two</p></article>', weights) == "text one\n\ntext two"
+    assert main_text('<article><p title="x>text one</p><a href="y">text two</a></article>', weights) == "text one\n\ntext two"
+    assert main_text('<article><p title="a > b" class=\'c\'>text</p></article>', weights) == "text"
+    assert main_text("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", weights) == "So x=2 holds."
+    assert (main_text("", weights), main_text("<", weights)) == ("", "<")
+
+
+def test_unclosed_tags_take_linear_time():
+    for tag in ("<p ", "<script ", "<!x", "<a b=\"", "<a b='c", "</p", "<form "):
+        began = time.process_time()
+        main_text(tag * (1_000_000 // len(tag)), FRAMES | {WORD: 1.0})
+        assert time.process_time() - began < 30, tag
+
+
 def test_licences_match_as_whole_texts(spark):
     mit = "Copyright (c) 2020 Made Up Person\n" + LICENCE_TEXTS["MIT"].replace("SOFTWARE", "Software,")
     docs = spark.createDataFrame([(1, mit), (2, "Text.\nLicenced under the apache licence version 2.0"), (3, None),
