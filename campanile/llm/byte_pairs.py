@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from campanile.llm.hashing import chunks
+from campanile.llm.hashing import chunks, map_batches
 from campanile.sources.tables import read_table
 
 CACHED_PIECES = 300_000
@@ -251,6 +251,7 @@ def encode_texts(docs: DataFrame, tokenizer: WordTokenizer, decode: bool = False
     Adds n_tokens (long) and tokens (binary): the ids as little-endian unsigned 32-bit integers,
     the form in which token files are stored. With ``decode``, adds decoded (string), made from
     those ids. A null text counts as empty and has no tokens. Columns of these names are replaced.
+    Texts are encoded whole, repeated rows are kept, and an empty table gives an empty one.
     The vocabulary is read on the driver and sent to the tasks; its size does not depend on the data.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -267,7 +268,7 @@ def encode_texts(docs: DataFrame, tokenizer: WordTokenizer, decode: bool = False
                 [*part.columns, *(pa.array(v, kind) for v, (_, kind, _) in zip(values, added))],
                 [*part.schema.names, *(name for name, _, _ in added)])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *(StructField(n, k) for n, _, k in added)]))
+    return map_batches(docs, run, StructType([*docs.schema.fields, *(StructField(n, k) for n, _, k in added)]))
 
 
 def run_encode_texts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from campanile.llm.hashing import PUNCTUATION, chunks, shingles, word_hashes
+from campanile.llm.hashing import PUNCTUATION, chunks, map_batches, shingles, word_hashes
 from campanile.sources.tables import read_table
 
 SEGMENT_WORDS = 64
@@ -249,7 +249,7 @@ def drop_leaking(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
                 clean[[row[0] for row in shared.value.leaks(part.column("text"), min_overlap)]] = False
                 yield part.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = map_batches(docs, run, docs.schema)
     return docs
 
 

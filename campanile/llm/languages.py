@@ -28,7 +28,10 @@ def identify_languages(docs: DataFrame, model: TextClassifier, reject_below: flo
 
     Returns (doc_id, lang_pred, score, accepted): score is the calibrated probability of
     lang_pred, and accepted is false where it is below ``reject_below``. A null text or one
-    without a letter is ``und`` with score 0 and not accepted.
+    without a letter is ``und`` with score 0 and not accepted, and so is every text if the model
+    learnt from no row. Of equally likely languages, the first in the alphabet is taken. Texts are
+    read whole, repeated rows are kept, other columns are ignored, and an empty table gives an
+    empty one.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -36,7 +39,7 @@ def identify_languages(docs: DataFrame, model: TextClassifier, reject_below: flo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             chances = shared.value.probabilities(part.column("text"))
-            letters = part.column("letters").to_numpy(zero_copy_only=False)
+            letters = part.column("letters").to_numpy(zero_copy_only=False) & (shared.value.labels != [None])
             best = [shared.value.labels[k] for k in chances.argmax(1)]
             score = np.where(letters, chances.max(1), 0.0)
             yield pa.RecordBatch.from_arrays(

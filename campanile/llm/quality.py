@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from campanile.llm.hashing import chunks
+from campanile.llm.hashing import chunks, map_batches
 from campanile.llm.languages import fold_of
 from campanile.llm.subwords import MAX_TRAINING_ROWS, Features, TextClassifier, train
 from campanile.sources.tables import read_table
@@ -27,18 +27,24 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
 
 
 def score_quality(docs: DataFrame, model: TextClassifier, column: str = "score") -> DataFrame:
-    """Add the calibrated probability that a whole text is of good quality; null text counts as empty."""
+    """Add the calibrated probability that a whole text is of good quality.
+
+    A null text counts as empty. Equal texts score the same, repeated rows and all other columns are
+    kept, but for one called ``column``, and an empty table gives an empty one. A model that learnt
+    from no row gives 0.5.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     good = model.labels.index(1) if 1 in model.labels else None
+    unseen = 0.5 if model.labels == [None] else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             chances = shared.value.probabilities(part.column("text"))
-            score = chances[:, good] if good is not None else 0 * chances[:, 0]
+            score = chances[:, good] if good is not None else 0 * chances[:, 0] + unseen
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, column])
 
     kept = docs.drop(column)
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField(column, DoubleType())]))
+    return map_batches(kept, run, StructType([*kept.schema.fields, StructField(column, DoubleType())]))
 
 
 def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,7 +108,8 @@ def train(docs: DataFrame, labels: DataFrame, features: Features, max_rows: int
     At most ``max_rows`` labels are used, those with the smallest hashes of their doc_id, so the
     choice does not depend on partitioning; only their texts are read. A fifth of them is held
     back to set the temperature at which the probabilities fit best. Rows without a label or a
-    doc_id are not learnt from; with several labels for one doc_id, the smallest counts.
+    doc_id are not learnt from; with several labels for one doc_id, the smallest counts. Without any
+    labelled row, the classifier knows only the label None.
     """
     chosen = (labels.where("label is not null and doc_id is not null").select("doc_id", "label")
               .orderBy(F.xxhash64("doc_id"), "label").limit(max_rows).groupBy("doc_id").agg(F.min("label").alias("label")))
@@ -117,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, features: Features, max_rows: int
     names = bags.column("label").to_pylist()
     labels = sorted(set(names))
     if not labels:
-        raise ValueError("no labelled rows to learn from")
+        return TextClassifier(features, [None], np.zeros((features.buckets, 1), np.float32), np.zeros(1, np.float32))
     target = np.array([labels.index(x) for x in names])
     # Flat Arrow buffers, one slice per text: as Python lists they would take ten times the memory.
     buckets, shares = ([piece.values.to_numpy()[a:b] for piece in bags.column(name).chunks
