@@ -22,19 +22,6 @@ def int_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
-def rounded_ratio(num: Column, den: Column, factor: int = 1, default=None,
-                  as_decimal: str | None = None) -> Column:
-    """``factor * num / den`` rounded half up to 2 places, ``default`` when undefined."""
-    hundredths = half_up_hundredths(num, den, factor)
-    if as_decimal:
-        value = (hundredths.cast("decimal(38,0)") / F.lit(100)).cast(as_decimal)
-    else:
-        value = hundredths / F.lit(100.0)
-    if default is not None:
-        value = F.coalesce(value, F.lit(default))
-    return value
-
-
 def exact_sample_std_hundredths(n: Column, s1: Column, s2: Column) -> Column:
     """Sample standard deviation of integers from their count, sum and sum of squares.
 

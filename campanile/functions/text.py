@@ -97,10 +97,6 @@ def squeeze_whitespace(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, f"{WHITESPACE_CLASS}+", " "), r"^ | $", "")
 
 
-def sentinel_to_null(c: Column, sentinels: tuple[str, ...]) -> Column:
-    return F.when(~c.isin(*sentinels) | c.isNull(), c)
-
-
 def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from campanile.plans import posts, reviews, schedule
-from campanile.sources.files import scan_csv, write_csv
+from campanile.sources.files import scan_csv, scan_jsonl, write_csv, write_jsonl
 from campanile.sources.pages import parse_elements
 from campanile.sources.tables import materialize
 
@@ -52,3 +52,11 @@ def test_corpus_stages_are_counted(spark, sf0001, tmp_out):
     loaded = reviews.run_load_reviews(spark, sf0001, f"{tmp_out}/reviews").count()
     assert counts == {"load": loaded, "clean": loaded, "stop_words": loaded,
                       "longest_per_product": written.count(), "lemmatize": written.count()}
+
+
+def test_json_lines_keep_every_value(spark, tmp_out):
+    schema = "id bigint, text string, at timestamp_ntz, tags array<string>"
+    # Made-up rows with a 64-bit id, line breaks, missing values and an empty list.
+    rows = [(9007199254740993, ' "a"\r\n b ', dt.datetime(2024, 2, 5, 1, 2, 3), ["x", None]), (2, None, None, []), (3, "", None, None)]
+    write_jsonl(spark.createDataFrame(rows, schema), f"{tmp_out}/lines")
+    assert sorted(map(tuple, scan_jsonl(spark, f"{tmp_out}/lines", schema).collect()), key=lambda r: -r[0]) == [rows[0], rows[2], rows[1]]
