@@ -64,6 +64,20 @@ ADDRESSED = ["GPL-2.0-only", "LGPL-2.1-only"]
 #: After this line, instructions for use may follow or be left out.
 TERMS_END = "END OF TERMS AND CONDITIONS"
 
+#: Instructions for use that show a notice as an example: how they start, and how the example ends.
+INSTRUCTIONS = [
+    ("How to Apply These Terms to Your New", "any later version"),
+    ("How to apply the Apache License to your work", "limitations under the License"),
+    ("Exhibit A - Source Code Form License Notice", "mozilla.org/MPL/2.0/"),
+]
+
+#: Words before and after the names of holders, which are filled in or left general, in canonical form.
+HOLDER_PHRASES = [
+    ("in no event shall", "be liable"),
+    ("provided by", "as is and any express"),
+    ("neither name of", "nor names of"),
+]
+
 #: Names that notices use, by SPDX identifier.
 LICENCE_NAMES = {
     "MIT": ["MIT License", "MIT"],

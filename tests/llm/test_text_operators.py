@@ -5,6 +5,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import textwrap
 import time
 from collections import Counter
 
@@ -16,7 +18,7 @@ from campanile.llm.byte_pairs import VOCABULARY_FILE, encode_texts, load_tokeniz
 from campanile.llm.language_model import score_texts
 from campanile.llm.languages import identify_languages, train_language_model
 from campanile.llm.licence_texts import LICENCE_TEXTS
-from campanile.llm.licences import scan_licences
+from campanile.llm.licences import NOTICE_WORD, known_notices, scan_licences
 from campanile.llm.main_content import FRAMES, WORD, extract_main_text, learn_weights, main_text
 from campanile.llm.quality import score_quality, train_quality_model
 from campanile.llm.web_archives import archived_payloads, convert_archives, read_arc, read_warc, unread_archives
@@ -157,6 +159,40 @@ def test_notices_name_licences_by_identifier_or_standard_header(spark):
     assert {r.doc_id: r.notices for r in scan_licences(docs).collect()} == {i: [name] for i, (name, _) in enumerate(texts)}
 
 
+def test_licences_match_in_the_forms_that_projects_give_them(spark):
+    bsd, mit = LICENCE_TEXTS["BSD-3-Clause"], LICENCE_TEXTS["MIT"]
+    # Made-up holders.
+    named = bsd.replace("the copyright holder nor", "Made Up Labs, Inc. nor").replace(
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "MADE UP LABS").replace("SHALL THE COPYRIGHT HOLDER OR", "SHALL MADE UP LABS OR")
+    texts = [("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", bsd)), ("BSD-3-Clause", re.sub(r"(?m)^(\d)\.", r"(\1)", bsd)),
+             ("BSD-3-Clause", named), ("BSD-3-Clause", textwrap.fill(named, 60)),
+             ("MIT", "MIT License\n\nCopyright Made Up Person\n\n" + mit), ("MIT", "Copyright Made Up Person\n" + mit),
+             ("MIT", "\n\n".join(textwrap.fill(part, 30) for part in mit.split("\n\n"))),
+             (None, "Licensed under the MIT license."), (None, bsd.replace("without specific prior", "with"))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in scan_licences(docs).collect()} == {i: name for i, (name, _) in enumerate(texts)}
+
+
+def test_notices_come_from_expressions_but_not_from_instructions(spark):
+    texts = [(["Apache-2.0", "MIT"], "x\n// SPDX-License-Identifier: MIT OR Apache-2.0"),
+             (["GPL-2.0-or-later", "ISC", "MIT"],
+              "/* SPDX-License-Identifier: (MIT AND ISC) OR GPL-2.0+ WITH Classpath-exception-2.0 */"),
+             ([], "SPDX-License-Identifier: see the MIT file"), (["MIT"], "Licensed under the MIT license."),
+             *(([], LICENCE_TEXTS[name]) for name in ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "Apache-2.0", "MPL-2.0")),
+             (["MIT"], LICENCE_TEXTS["GPL-2.0-only"] + "\nLicensed under MIT")]
+    docs = spark.createDataFrame([(i, t, "x") for i, (_, t) in enumerate(texts)], "doc_id long, text string, licence string")
+    assert {r.doc_id: r.notices for r in scan_licences(docs).collect()} == {i: names for i, (names, _) in enumerate(texts)}
+    odd = docs.where("doc_id = 3").select(F.lit(None).cast("long").alias("doc_id"), "text")
+    assert [r.notices for r in scan_licences(odd.union(odd)).collect()] == [["MIT"], ["MIT"]]
+    assert scan_licences(docs.limit(0)).collect() == []
+
+
+def test_every_known_notice_holds_a_notice_word(spark, monkeypatch):
+    monkeypatch.setattr("campanile.llm.licences.digest", lambda text: text)
+    notices = [r.digest for r in known_notices(spark).collect()]
+    assert len(notices) > 300 and all(re.search(NOTICE_WORD, n) for n in notices)
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Made-up captures in both versions of the format; bytes need not be text.
     def archive(version: int, fields: str, records: list[tuple[str, bytes]]) -> bytes:
