@@ -10,7 +10,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,9 @@ from campanile.session import scratch_path
 from campanile.sources.tables import materialize
 
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 2000
-RECORD_END = "\r\n\r\n"
+#: Packed bytes that a WARC file holds at most, unless single records take over a sixteenth of it.
+FILE_BYTES = 64_000_000
+RECORD_END = b"\r\n\r\n"
 #: Header fields of each version of the format, as the version block declares them.
 ARC_FIELDS = {
     "1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
@@ -30,6 +31,7 @@ ARC_FIELDS = {
 }
 RECORD_SCHEMA = "archive string, offset long, url string, date string, content_type string, http_header string, payload binary"
 _BATCH_BYTES = 4_000_000
+_RUNS_PER_FILE = 16
 _DATED = re.compile(r"(?P<url>.*?) (?P<ip>[0-9.]+|[0-9a-fA-F:.]*:[0-9a-fA-F:.]*|-) (?P<date>[0-9]{14}) (?P<rest>.*)")
 
 
@@ -172,11 +174,41 @@ def to_warc_records(records: DataFrame, first: Column) -> DataFrame:
         F.when(revisits, F.col("response_id")).alias("refers_to"))
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzip WARC files of at most ``RECORDS_PER_FILE`` records.
+def _packed_records(file_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack records into runs of gzip members, one a record; a run takes its share of ``file_bytes`` or is one record.
 
-    A revisit keeps its HTTP header and leaves out the payload. Every record ends with the two
-    line breaks that the format asks for, which Spark's text writer adds as its line separator.
+    Spark's text writer ends each run with the separator ``\\0``. That is also the last byte of every
+    member of up to 16 MB, which is left out here. After a longer record an empty member follows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            members = b"".join(held)
+            if not members.endswith(b"\0"):
+                members += gzip.compress(b"", mtime=0)
+            return pa.RecordBatch.from_arrays([pa.array([members[:-1]], pa.binary())], ["value"])
+
+        for batch in batches:
+            for record in batch.column("value"):
+                member = gzip.compress(record.as_py() + RECORD_END, 6, mtime=0)
+                if held and (size + len(member)) * _RUNS_PER_FILE > file_bytes:
+                    yield flush()
+                    held, size = [], 0
+                held.append(member)
+                size += len(member)
+        if held:
+            yield flush()
+
+    return run
+
+
+def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write records as WARC files, one gzip member a record, so that tools can read from any record on.
+
+    ``file_bytes`` bounds a file as ``FILE_BYTES`` does. A revisit keeps its HTTP header and leaves out the payload. Spark's writer gives the files
+    names that end in ``.txt``; tools that go by names want them to end in ``.warc.gz``. An
+    empty table gives no records.
     """
     revisit = F.col("record_type") == "revisit"
     block = F.concat("http_header", F.when(revisit, "").otherwise(F.col("payload").cast("string")))
@@ -194,8 +226,9 @@ def write_warc(records: DataFrame, path: str) -> None:
         field("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         field("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    (records.select(F.concat(header, block).alias("value")).write.option("lineSep", RECORD_END)
-     .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    (records.select(F.concat(header, block).cast("binary").alias("value"))
+     .mapInArrow(_packed_records(file_bytes), "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", _RUNS_PER_FILE).text(path))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

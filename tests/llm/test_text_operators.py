@@ -8,6 +8,7 @@ import random
 import re
 import textwrap
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,8 @@ from campanile.llm.licence_texts import LICENCE_TEXTS
 from campanile.llm.licences import NOTICE_WORD, known_notices, scan_licences
 from campanile.llm.main_content import FRAMES, WORD, extract_main_text, learn_weights, main_text
 from campanile.llm.quality import score_quality, train_quality_model
-from campanile.llm.web_archives import archived_payloads, convert_archives, read_arc, read_warc, unread_archives
+from campanile.llm.web_archives import (RECORD_SCHEMA, archived_payloads, convert_archives, read_arc, read_warc,
+                                        to_warc_records, unread_archives, write_warc)
 
 ODD_TEXTS = [None, "", " ", "a", "Hello, the WORLD's é <|endoftext|> 12", "ΑΣ ΟΔΟΣ", "a\x1cb", "中文🙂", "a" * 3000]
 
@@ -220,6 +222,31 @@ def test_archives_convert_and_read_back(spark, tmp_path):
                    "http://e/": (0, digest[b""], "response", None)}
 
 
+def test_warc_files_have_a_member_per_record_and_a_size_limit(spark, tmp_path):
+    random.seed(3)
+    payloads = [b"", b"\0" * 17_000_000, *(random.randbytes(1000) for _ in range(60))]
+    records = spark.createDataFrame(
+        [("made-up", i, f"http://{i}/", None, "text/html", "", bytearray(p)) for i, p in enumerate(payloads)], RECORD_SCHEMA)
+    path = str(tmp_path / "warc")
+    write_warc(to_warc_records(records.coalesce(1), F.col("offset")), path, file_bytes=32_000)
+    members = []
+    files = [f.read_bytes() for f in (tmp_path / "warc").glob("part-*")]
+    for rest in files:
+        while rest:
+            unpack = zlib.decompressobj(31)
+            members.append(unpack.decompress(rest))
+            assert unpack.eof
+            rest = unpack.unused_data
+    assert len(files) > 2 and max(map(len, files)) < 32_000 + 17_000
+    records = [m for m in members if m]
+    assert len(records) == len(payloads) and len(members) <= len(payloads) + 1
+    assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") and m.count(b"WARC-Type") == 1 for m in records)
+    assert sorted(bytes(r.payload) for r in read_warc(spark, path).select("payload").collect()) == sorted(payloads)
+    empty = str(tmp_path / "empty")
+    write_warc(to_warc_records(spark.createDataFrame([], RECORD_SCHEMA), F.col("offset")), empty)
+    assert read_warc(spark, empty).collect() == []
+
+
 def test_archives_are_read_past_unusual_header_lines(spark):
     # Made-up captures; the last header of the second archive is deliberately broken.
     about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
