@@ -191,7 +191,7 @@ def _packed_records(file_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
         for batch in batches:
             for record in batch.column("value"):
-                member = gzip.compress(record.as_py() + RECORD_END, 6, mtime=0)
+                member = gzip.compress(record.as_py() + RECORD_END, 4, mtime=0)
                 if held and (size + len(member)) * _RUNS_PER_FILE > file_bytes:
                     yield flush()
                     held, size = [], 0
