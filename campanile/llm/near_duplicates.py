@@ -7,18 +7,20 @@ counts. That bound prunes an R-tree of points; pairs that survive are verified o
 Counts alone cannot say which machine two documents should meet on, since unlike documents of
 one length have similar counts. So the top of the tree is cut by group contents: two documents
 that differ in at most d shingles agree in full on one of any d + 1 groups. Documents are
-connected through groups with equal contents, and an R-tree is built within each such cluster;
-clusters above its leaf capacity are split into tiles that meet pairwise.
+connected through groups with equal contents, rare ones where there is a choice, and an R-tree is
+built within each such cluster. Clusters above its leaf capacity are split into tiles that share
+some members; only documents that are not linked by then meet those of all other tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campanile.llm.components import connected_components
@@ -28,8 +30,22 @@ from campanile.sources.tables import materialize, read_table
 
 GROUPS = 64
 TILE_DOCS = 500
+PIVOTS = 16
 LEAF_DOCS = 8
 _FLUSH = 2_000_000
+#: Documents whose groups tell which ones are common.
+COMMON_GROUP_DOCS = 20_000
+MAX_COMMON_GROUPS = 200_000
+
+
+class CommonGroups(NamedTuple):
+    """Sorted hashes of groups that many documents have, and how many of the documents looked at."""
+
+    keys: np.ndarray
+    times: np.ndarray
+
+
+NO_COMMON_GROUPS = CommonGroups(np.zeros(1, np.uint64), np.zeros(1, np.int64))
 
 
 def _percent(threshold: float) -> int:
@@ -58,28 +74,38 @@ def _cuts(top: int, percent: int) -> tuple[np.ndarray, int]:
     """Hash values that cut sets of up to ``top`` shingles into groups, and how many to use.
 
     Partners differ in at most d shingles, so of d + 1 + spare groups they share spare + 1 at
-    least; the ``spare`` smallest groups of a document can then be left out.
+    least; any ``spare`` groups of a document can then be left out, if all documents rank them alike.
     """
     differ = (100 - percent) * (top + _largest_partner(top, percent)) // (100 + percent)
-    spare = 1 + differ * 3 // 10
+    spare = 1 + differ
     m = differ + 1 + spare
     return np.array([(i << 64) // m for i in range(m)], np.uint64), differ + 1 if differ else 0
 
 
-def group_keys(items: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes of the contents of a document's groups; linked documents share one at least."""
-    percent = _percent(threshold)
+def _all_groups(items: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Content hashes and sizes of a document's groups, and how many to use, for each size class it can meet."""
     number, top, below = _size_class(len(items), percent)
     sums = np.zeros(len(items) + 1, np.uint64)
     np.cumsum(mix(items), out=sums[1:])
-    keys = []
     for scheme, size in ((number, top), (number - 1, below)):
         cuts, used = _cuts(size, percent) if size else (None, 0)
         if used:
             at = np.append(np.searchsorted(items, cuts), len(items))
-            largest = np.argsort(np.diff(at), kind="stable")[-used:]
-            content = sums[at[largest + 1]] - sums[at[largest]]
-            keys.append(mix(content + mix(largest.astype(np.uint64) + np.uint64(scheme << 32))))
+            place = np.arange(len(cuts), dtype=np.uint64) + np.uint64(scheme << 32)
+            yield mix(sums[at[1:]] - sums[at[:-1]] + mix(place)), np.diff(at), used
+
+
+def group_keys(items: np.ndarray, threshold: float, common: CommonGroups = NO_COMMON_GROUPS) -> np.ndarray:
+    """Hashes of the contents of a document's groups; linked documents share one at least.
+
+    The groups left out are the most common ones, then the smallest. Any order does, as long as it
+    is the same for all documents: the first of the groups that two partners share is used by both.
+    """
+    keys = []
+    for content, sizes, used in _all_groups(items, _percent(threshold)):
+        at = np.minimum(np.searchsorted(common.keys, content), len(common.keys) - 1)
+        times = np.where(common.keys[at] == content, common.times[at], 0)
+        keys.append(content[np.lexsort((sizes, -times))[-used:]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -119,7 +145,28 @@ def _first_of_each(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.
 _PACKED = "shard int, keys binary, nodes binary, links binary"
 
 
-def candidate_links(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+def common_groups(docs: DataFrame, words: int, threshold: float, rows: int) -> CommonGroups:
+    """The groups that recur among some ``COMMON_GROUP_DOCS`` of ``rows`` documents, chosen by a hash of their text.
+
+    They only decide which groups a document is found by; no document or link depends on the choice.
+    """
+    percent = _percent(threshold)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _each_set(batches, words):
+            keys = [content for items in sets if len(items) for content, *_ in _all_groups(items, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))], ["key"])
+
+    share = max(rows // COMMON_GROUP_DOCS, 1)
+    found = (docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).mapInArrow(send, "key long")
+             .groupBy("key").agg(F.count("*").alias("times")).where("times > 2")
+             .orderBy(F.desc("times"), "key").limit(MAX_COMMON_GROUPS).toArrow())
+    keys = np.append(found.column("key").to_numpy().view(np.uint64), NO_COMMON_GROUPS.keys)
+    order = np.argsort(keys)
+    return CommonGroups(keys[order], np.append(found.column("times").to_numpy(), 0)[order])
+
+
+def candidate_links(docs: DataFrame, words: int, threshold: float, common: CommonGroups = NO_COMMON_GROUPS) -> DataFrame:
     """Links (a, b) between set ids that connect all documents with a group in common.
 
     Each task sends every key once, with one document that has it, packed by shard; so a key
@@ -142,7 +189,7 @@ def candidate_links(docs: DataFrame, words: int, threshold: float) -> DataFrame:
         for _, sets in _each_set(batches, words):
             for items in sets:
                 if len(items):
-                    own = group_keys(items, threshold)
+                    own = group_keys(items, threshold, common)
                     keys.append(own)
                     nodes.append(np.full(len(own), _set_id(items), np.int64))
                     size += len(own)
@@ -219,16 +266,46 @@ def join_sets(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]
     return links
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each cluster's members to the tile pairs they take part in: adds lo and hi.
+def _tile_count(rows) -> Column:
+    return F.ceil(rows / TILE_DOCS).cast("int")
 
-    Clusters within the leaf capacity are one tile.
+
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """Deal each cluster's members to tiles, adds lo, hi and tiles (the cluster's number of them).
+
+    Some members, the pivots, take part in all tiles of a cluster, so that copies of one text are
+    linked across tiles through a pivot. Clusters within the leaf capacity are one tile.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles"))
-    dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
-    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
+    dealt = members.join(sizes, "component").withColumn("tiles", _tile_count(F.col("n")))
+    pivot = (F.col("tiles") > 1) & (F.pmod(F.xxhash64("set_id", F.lit("pivot")), F.col("n")) < PIVOTS)
+    own = F.pmod(F.xxhash64("set_id"), "tiles").cast("int")
+    tiles = F.when(pivot, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
+    return dealt.withColumn("lo", F.explode(tiles)).withColumn("hi", F.col("lo")).drop("n")
+
+
+def _open_tiles(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The tile pairs that are left for clusters of several tiles: adds lo and hi.
+
+    ``linked`` holds the links found within tiles, as (node, component). Members of a cluster's largest
+    linked group need not meet each other again; all others meet every member. The largest group's
+    tiles are numbered from -1 downwards, those of the others from 0 upwards.
+    """
+    found = members.join(linked.select(F.col("node").alias("set_id"), F.col("component").alias("part")), "set_id", "left") \
+        .withColumn("part", F.coalesce("part", "set_id"))
+    parts = found.groupBy("component", "part").agg(F.count("*").alias("n"))
+    sizes = (parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
+             .where("n > main.n")
+             .select("component", F.col("main.part").alias("main"), _tile_count(F.col("main.n")).alias("closed"),
+                     _tile_count(F.col("n") - F.col("main.n")).alias("open")))
+    hashed = F.xxhash64("set_id")
+    closed = F.col("part") == F.col("main")
+    own = F.when(closed, -1 - F.pmod(hashed, "closed")).otherwise(F.pmod(hashed, "open")).cast("int")
+    first = F.when(closed, F.lit(0)).otherwise(-F.col("closed"))
+    return (found.join(sizes, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(first, F.col("open") - 1)))
             .withColumn("lo", F.least("own", "other")).withColumn("hi", F.greatest("own", "other"))
-            .drop("tiles", "own", "other"))
+            .select("component", "set_id", "doc_id", "lo", "hi"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -244,7 +321,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     sets = materialize(shingle_sets(docs, words), scratch_path(spark, "shingle-sets"))
-    clusters = connected_components(candidate_links(docs, words, threshold))
+    common = common_groups(docs, words, threshold, sets.count())
+    clusters = connected_components(candidate_links(docs, words, threshold, common))
     distinct_sets = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     members = clusters.withColumnRenamed("node", "set_id").join(distinct_sets.where("doc_id is not null"), "set_id")
 
@@ -257,9 +335,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
                          "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    links = (_tiles(members).join(docs, "doc_id").select("component", "lo", "hi", "set_id", "text")
-             .groupBy("component", "lo", "hi").applyInArrow(verify, "a long, b long"))
+    def verified(tiles: DataFrame) -> DataFrame:
+        links = (tiles.join(docs, "doc_id").select("component", "lo", "hi", "set_id", "text")
+                 .groupBy("component", "lo", "hi").applyInArrow(verify, "a long, b long"))
+        return materialize(links, scratch_path(spark, "near-links"))
+
+    tiles = materialize(_own_tiles(members), scratch_path(spark, "tiles"))
+    links = verified(tiles)
     linked = connected_components(links)
+    large = tiles.where("tiles > 1").select("component", "set_id", "doc_id").distinct()
+    if not large.isEmpty():
+        rest = materialize(_open_tiles(large, linked), scratch_path(spark, "open-tiles"))
+        if not rest.isEmpty():
+            linked = connected_components(links.union(verified(rest)))
     groups = distinct_sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from campanile.llm import near_duplicates as near
 from campanile.llm.components import connected_components
 from campanile.llm.contamination import drop_leaking, find_leaks
 from campanile.llm.exact_duplicates import exact_duplicates
@@ -50,6 +51,39 @@ def test_near_duplicates_equal_brute_force(spark, words, threshold):
     assert got == list(enumerate(_grouped(texts, words, round(threshold * 100))))
 
 
+def test_large_clusters_need_few_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near, "TILE_DOCS", 20)
+    dealt = {}
+    write = near.materialize
+
+    def counted(rows, path):
+        table = write(rows, path)
+        if {"lo", "hi"} <= set(table.columns):
+            dealt[path] = table.count()
+        return table
+
+    monkeypatch.setattr(near, "materialize", counted)
+    random = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(300):  # made-up copies that differ in one word each, and some that are linked through others only
+        copy = list(base)
+        copy[random.integers(0, 200)] = f"new{i}"
+        texts.append(" ".join(copy))
+    texts += [" ".join([*(f"x{j}" for j in range(4 * i)), *base[4 * i:]]) for i in range(1, 12)]
+    docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], DOCS)
+    got = sorted(map(tuple, near_duplicates(docs, 3, 0.9).select("doc_id", "component_id").collect()))
+    assert got == list(enumerate(_grouped(texts, 3, 90)))
+    assert 0 < sum(dealt.values()) < 5 * len(texts)
+
+
+def test_a_common_passage_makes_no_candidates(spark):
+    passage = " ".join(f"common{i}" for i in range(30))  # made-up
+    docs = spark.createDataFrame([(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(150)), "") for i in range(200)], DOCS)
+    common = near.common_groups(docs, 5, 0.8, 200)
+    assert near.candidate_links(docs, 5, 0.8, common).where("a <> b").count() == 0
+
+
 def test_pair_operators_accept_odd_rows(spark):
     rows = [(None, "a b c", None), (2, "a b c", None), (2, "a b c", None), (3, None, "x"), (4, "", "x")]
     docs = spark.createDataFrame(rows, DOCS)
