@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from campanile.operators import network as networks
 from campanile.operators.network import Network, train
 from campanile.plans import models
 
@@ -27,3 +28,21 @@ def test_network_learns_and_is_the_same_when_loaded(spark, tmp_path):
     untouched = train(network, rows.limit(0), 1)
     assert np.array_equal(untouched.weights, network.weights)
     assert models.predictions(network, rows.limit(0)).count() == 0
+
+
+def test_rows_that_come_in_one_piece_are_learnt_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(networks, "scratch_path", lambda spark, name: str(tmp_path / name))
+    rows = spark.range(1000).select((F.col("id") % 2).alias("label"), array_to_vector(F.array(F.rand(1))).alias("features"))
+    train(Network.new((1, 4, 2), 1), rows.coalesce(1), 1)
+    assert len(list((tmp_path / "network-rows").glob("part-*"))) == 4
+
+
+def test_all_parts_of_the_weights_change_and_the_given_network_stays(spark, monkeypatch):
+    monkeypatch.setattr(networks, "PART_VALUES", 1 << 16)
+    rows = spark.range(100).select((F.col("id") % 2).alias("label"), array_to_vector(F.array(F.rand(1))).alias("features"))
+    start = Network.new((1, 300, 300, 2), 1)
+    before = start.weights.copy()
+    found = train(start, rows, 1)
+    assert len(before) > networks.PART_VALUES and np.array_equal(start.weights, before)
+    assert (found.weights[:networks.PART_VALUES] != before[:networks.PART_VALUES]).any()
+    assert (found.weights[networks.PART_VALUES:] != before[networks.PART_VALUES:]).any()
