@@ -46,3 +46,12 @@ def test_all_parts_of_the_weights_change_and_the_given_network_stays(spark, monk
     assert len(before) > networks.PART_VALUES and np.array_equal(start.weights, before)
     assert (found.weights[:networks.PART_VALUES] != before[:networks.PART_VALUES]).any()
     assert (found.weights[networks.PART_VALUES:] != before[networks.PART_VALUES:]).any()
+
+
+def test_weights_are_sent_to_the_tasks_in_half_precision(spark, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda sc, value: sent.append(value.nbytes) or broadcast(sc, value))
+    rows = spark.range(100).select((F.col("id") % 2).alias("label"), array_to_vector(F.array(F.rand(1))).alias("features"))
+    start = Network.new((1, 30, 2), 1)
+    found = train(start, rows, 2)
+    assert sent == [2 * len(start.weights)] * 2 and found.weights.dtype == np.float32
