@@ -12,9 +12,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from campanile.llm import language_model
 from campanile.llm.byte_pairs import VOCABULARY_FILE, encode_texts, load_tokenizer
 from campanile.llm.language_model import score_texts
 from campanile.llm.languages import identify_languages, train_language_model
@@ -60,6 +62,24 @@ def test_scores_follow_passages_longer_than_word_pairs(spark):
     assert got[-1] > 2 * math.log10(0.5) and got[-2] < got[-1] - 1.5
 
 
+def test_arcs_take_less_room_than_their_hashes():
+    # Made-up words, drawn as unevenly as those of a natural text.
+    words = np.minimum(np.random.default_rng(2).zipf(1.3, 100_000), 30_000).tolist()
+    table = pa.table({"text": [" ".join(map(str, words))], "train": [True]})
+    hashes, uses = np.unique(language_model._tokens(table.select(["text"]).to_batches())[0], return_counts=True)
+    hashes, uses = hashes[uses > 1], uses[uses > 1]
+    common = language_model.CommonWords(hashes, np.argsort(np.argsort(-uses)).astype(np.uint32) + np.uint32(1))
+    arcs, room, found = language_model._arcs(table, common, 4), 0, []
+    for a, b in zip(arcs.first, arcs.first[1:]):
+        found.append(language_model._arc_hashes(arcs.before[a:b], arcs.word[a:b], np.bincount(arcs.length[a:b], minlength=4)))
+        room += len(language_model._squeezed(arcs.before[a:b], rising=True)) + len(language_model._squeezed(arcs.word[a:b]))
+    line = [None, *words, None]
+    runs = {(*line[i:i + n],) for n in range(1, 5) for i in range(n == 1, len(line) - n + 1)}
+    found = np.unique(np.concatenate(found))
+    assert len(found) == len(arcs.word) == len(runs)
+    assert room < 0.8 * len(language_model._squeezed(found, rising=True))
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     train, test = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
